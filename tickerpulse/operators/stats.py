@@ -20,52 +20,52 @@ from tickerpulse.functions.stats import chi2_upper_p, f_upper_p, t_two_sided_p
 PAIR_SCHEMA = "col_a string, col_b string, n bigint, r double"
 
 
-def _pair_r(a: str, b: str):
-    """Pearson r over rows where both are present; NULL for n < 2 or a constant side."""
-    x, y = F.col(a), F.col(b)
-    return _clamp_r(F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
-
-
 def _clamp_r(r):
     """Keep rounding from pushing r outside [-1, 1]; NULL stays NULL (least/greatest skip NULLs)."""
     return F.when(r.isNotNull() & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def _pair_n(a: str, b: str):
-    return F.count(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.lit(1)))
+def _pearson(x: str, y: str):
+    """Pearson r from centred co-moments; NULL for n < 2 or a constant side."""
+    return _clamp_r(F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
 
 
 def _unordered_pairs(measures):
     return list(itertools.combinations_with_replacement(range(len(measures)), 2))
 
 
-def _explode_pairs(agg: DataFrame, keys, measures) -> DataFrame:
-    """Unpivot ``n_i_j`` / ``r_i_j`` columns of unordered pairs into ordered rows."""
-    items = []
-    for i, j in _unordered_pairs(measures):
-        n, r = F.col(f"n_{i}_{j}"), F.col(f"r_{i}_{j}")
-        items.append(F.struct(F.lit(measures[i]).alias("col_a"), F.lit(measures[j]).alias("col_b"),
-                              n.alias("n"), r.alias("r")))
-        if i != j:
-            items.append(F.struct(F.lit(measures[j]).alias("col_a"), F.lit(measures[i]).alias("col_b"),
-                                  n.alias("n"), r.alias("r")))
-    return (agg.select(*keys, F.explode(F.array(*items)).alias("p"))
-            .select(*keys, "p.col_a", "p.col_b", F.col("p.n").cast("bigint").alias("n"), "p.r"))
+def _pair_rows(df: DataFrame, keys, measures) -> DataFrame:
+    """One row per input row and unordered measure pair where both values are present."""
+    pairs = [F.struct(F.lit(measures[i]).alias("col_a"), F.lit(measures[j]).alias("col_b"),
+                      F.col(measures[i]).cast("double").alias("x"),
+                      F.col(measures[j]).cast("double").alias("y"))
+             for i, j in _unordered_pairs(measures)]
+    return (df.select(*keys, F.explode(F.array(*pairs)).alias("p"))
+            .select(*keys, "p.*")
+            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+
+
+def _mirrored(agg: DataFrame, keys) -> DataFrame:
+    """Add (b, a) for every off-diagonal (a, b) row."""
+    swapped = agg.where(F.col("col_a") != F.col("col_b")).select(
+        *keys, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
+    return agg.unionByName(swapped)
 
 
 def pearson_long(df: DataFrame, keys, measures) -> DataFrame:
     """Per group, Pearson r and pair count for every ordered pair of ``measures``.
 
-    Each unordered pair is aggregated once (one pass, partial aggregation),
-    then mirrored.  Includes the diagonal.
+    Each row is unpivoted into its unordered measure pairs (both values
+    present), aggregated per group and pair with partial aggregation, then
+    mirrored.  A narrow aggregate per pair keeps generated code small, which
+    matters more here than the extra rows (inputs are daily rows).  Includes
+    the diagonal; pairs without rows get ``n = 0`` and NULL ``r``.
     """
-    measures = list(measures)
-    aggs = []
-    for i, j in _unordered_pairs(measures):
-        a, b = measures[i], measures[j]
-        aggs += [_pair_n(a, b).alias(f"n_{i}_{j}"), _pair_r(a, b).alias(f"r_{i}_{j}")]
-    grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    return _explode_pairs(grouped, list(keys), measures)
+    measures, keys = list(measures), list(keys)
+    agg = (_pair_rows(df, keys, measures)
+           .groupBy(*keys, "col_a", "col_b")
+           .agg(F.count(F.lit(1)).alias("n"), _pearson("x", "y").alias("r")))
+    return _complete_pairs(df, keys, measures, _mirrored(agg, keys))
 
 
 def spearman_long(df: DataFrame, keys, measures) -> DataFrame:
@@ -75,15 +75,7 @@ def spearman_long(df: DataFrame, keys, measures) -> DataFrame:
     are unpivoted to one row per pair, ranked per ``(group, pair)`` and
     correlated.  Window partitions are one group's days for one pair.
     """
-    measures = list(measures)
-    keys = list(keys)
-    pairs = [F.struct(F.lit(measures[i]).alias("col_a"), F.lit(measures[j]).alias("col_b"),
-                      F.col(measures[i]).cast("double").alias("x"),
-                      F.col(measures[j]).cast("double").alias("y"))
-             for i, j in _unordered_pairs(measures)]
-    long = (df.select(*keys, F.explode(F.array(*pairs)).alias("p"))
-            .select(*keys, "p.*")
-            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    measures, keys = list(measures), list(keys)
     part = [*keys, "col_a", "col_b"]
 
     def avg_rank(c):
@@ -91,14 +83,10 @@ def spearman_long(df: DataFrame, keys, measures) -> DataFrame:
         ties = Window.partitionBy(*part, c)
         return F.rank().over(order) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
 
-    ranked = long.select(*part, avg_rank("x").alias("rx"), avg_rank("y").alias("ry"))
-    r = F.try_divide(F.regr_sxy("ry", "rx"), F.sqrt(F.regr_sxx("ry", "rx") * F.regr_syy("ry", "rx")))
-    agg = ranked.groupBy(*part).agg(F.count(F.lit(1)).alias("n"),
-                                    _clamp_r(r).alias("r"))
-    mirrored = agg.where(F.col("col_a") != F.col("col_b")).select(
-        *keys, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
-    out = agg.unionByName(mirrored)
-    return _complete_pairs(df, keys, measures, out)
+    ranked = _pair_rows(df, keys, measures).select(*part, avg_rank("x").alias("rx"),
+                                                   avg_rank("y").alias("ry"))
+    agg = ranked.groupBy(*part).agg(F.count(F.lit(1)).alias("n"), _pearson("rx", "ry").alias("r"))
+    return _complete_pairs(df, keys, measures, _mirrored(agg, keys))
 
 
 def _complete_pairs(df: DataFrame, keys, measures, result: DataFrame) -> DataFrame:

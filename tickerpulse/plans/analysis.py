@@ -342,10 +342,14 @@ def ticker_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     authors = (community.exact_unique_authors(t.posts, t.posts_stocks_xref, symbols)
                .withColumnRenamed("unique_authors", "post_authors"))
     keys = ["symbol", "created_date"]
-    joined = (post_counts.join(comment_counts, keys, "full")
-              .join(authors, keys, "left"))
-    return joined.select(*keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                  for c in ("posts", "comments", "post_authors")])
+    posts_side = post_counts.join(authors, [post_counts[k].eqNullSafe(authors[k]) for k in keys], "left") \
+        .select(*[post_counts[k] for k in keys], "posts", "post_authors")
+    # Texts without a creation time form one NULL day per ticker, so the keys match NULL-safely.
+    joined = posts_side.join(comment_counts, [posts_side[k].eqNullSafe(comment_counts[k]) for k in keys],
+                             "full")
+    return joined.select(*[F.coalesce(posts_side[k], comment_counts[k]).alias(k) for k in keys],
+                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                           for c in ("posts", "comments", "post_authors")])
 
 
 # --------------------------------------------------------------------------- comments
