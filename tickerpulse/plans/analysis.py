@@ -14,10 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerpulse.functions.time import in_half_open
 from tickerpulse.operators import community, posts as P, prices, stats
 from tickerpulse.sources.schemas import LABEL_COLUMNS_COMMENTS, LABEL_COLUMNS_POSTS
+from tickerpulse.session import work_dir
+from tickerpulse.sources import sinks
 from tickerpulse.sources.tables import Tables
 
 RAW_AND_FORWARD = ("open", "high", "low", "close", "volume", *prices.ROLLING)
@@ -241,14 +244,27 @@ def cohort_ttest_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
                               keys=["score_column"])
 
 
-def sentiment_series(spark: SparkSession, base_dir: str,
-                     score_column: str = TITLE_LABEL) -> DataFrame:
+def sentiment_series_rows(spark: SparkSession, base_dir: str,
+                          score_column: str = TITLE_LABEL) -> DataFrame:
     """Daily series of one label column per cohort ticker."""
     long = _cohort_sentiment_long(Tables(spark, base_dir))
     return (long.where(F.col("score_column") == score_column)
             .select("symbol", "created_date", "score"))
 
 
+SENTIMENT_SERIES = T.StructType([T.StructField("symbol", T.StringType()),
+                                 T.StructField("created_date", T.DateType()),
+                                 T.StructField("score", T.DoubleType())])
+
+
+def sentiment_series(spark: SparkSession, base_dir: str, out: str | None = None,
+                     score_column: str = TITLE_LABEL) -> DataFrame:
+    """Write the sentiment series partitioned by ticker (one folder per plot) and return it."""
+    out = out or work_dir(spark, "sentiment_series")
+    sinks.write_series(sentiment_series_rows(spark, base_dir, score_column), out, "symbol")
+    return sinks.read_series(spark, out, SENTIMENT_SERIES).select(*SENTIMENT_SERIES.fieldNames())
+
+
 # --------------------------------------------------------------------------- community size
 
 def post_share_panel(spark: SparkSession, base_dir: str, window: int = 2) -> DataFrame:
@@ -319,14 +335,27 @@ def author_price_corr(spark: SparkSession, base_dir: str, window: int = 2) -> Da
                                "rolling_high"))
 
 
-def author_series(spark: SparkSession, base_dir: str, start="2021-01-01",
-                  end="2022-01-01", window: int = 2) -> DataFrame:
+def author_series_rows(spark: SparkSession, base_dir: str, start="2021-01-01",
+                       end="2022-01-01", window: int = 2) -> DataFrame:
     """Daily unique-author series per cohort ticker for one calendar year."""
     rows = _daily_unique_authors(Tables(spark, base_dir), window)
     return (rows.where(in_half_open(F.col("created_date"), start, end))
             .select("symbol", "created_date", "unique_authors"))
 
 
+AUTHOR_SERIES = T.StructType([T.StructField("symbol", T.StringType()),
+                              T.StructField("created_date", T.DateType()),
+                              T.StructField("unique_authors", T.LongType())])
+
+
+def author_series(spark: SparkSession, base_dir: str, out: str | None = None,
+                  start="2021-01-01", end="2022-01-01", window: int = 2) -> DataFrame:
+    """Write the unique-author series partitioned by ticker and return it."""
+    out = out or work_dir(spark, "author_series")
+    sinks.write_series(author_series_rows(spark, base_dir, start, end, window), out, "symbol")
+    return sinks.read_series(spark, out, AUTHOR_SERIES).select(*AUTHOR_SERIES.fieldNames())
+
+
 def approx_daily_unique_authors(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     t = Tables(spark, base_dir)
     return community.approx_unique_authors(t.posts, t.posts_stocks_xref, listed_symbols(t), rsd)
