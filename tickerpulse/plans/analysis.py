@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerpulse.functions.time import in_half_open
+from tickerpulse.functions.time import in_half_open, utc_date
 from tickerpulse.operators import community, posts as P, prices, stats
 from tickerpulse.sources.schemas import LABEL_COLUMNS_COMMENTS, LABEL_COLUMNS_POSTS
 from tickerpulse.session import work_dir
@@ -365,18 +365,17 @@ def ticker_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tagged posts, tagged comments and distinct post authors per listed ticker and day."""
     t = Tables(spark, base_dir)
     symbols = listed_symbols(t)
-    post_counts = community.daily_tag_counts(t.posts, t.posts_stocks_xref, symbols, "posts")
-    comment_counts = community.daily_tag_counts(t.comments, t.comments_stocks_xref, symbols,
-                                                "comments")
-    authors = (community.exact_unique_authors(t.posts, t.posts_stocks_xref, symbols)
-               .withColumnRenamed("unique_authors", "post_authors"))
+    # One join and one aggregate for both post measures: repeated tags weigh
+    # into the count but not into the distinct authors.
+    post_side = (t.posts.select("id", "author", utc_date("created_at").alias("created_date"))
+                 .join(P.tag_weights(t.posts_stocks_xref, symbols), "id")
+                 .groupBy("symbol", "created_date")
+                 .agg(F.sum("tags").alias("posts"), F.count_distinct("author").alias("post_authors")))
+    comment_side = community.daily_tag_counts(t.comments, t.comments_stocks_xref, symbols, "comments")
     keys = ["symbol", "created_date"]
-    posts_side = post_counts.join(authors, [post_counts[k].eqNullSafe(authors[k]) for k in keys], "left") \
-        .select(*[post_counts[k] for k in keys], "posts", "post_authors")
     # Texts without a creation time form one NULL day per ticker, so the keys match NULL-safely.
-    joined = posts_side.join(comment_counts, [posts_side[k].eqNullSafe(comment_counts[k]) for k in keys],
-                             "full")
-    return joined.select(*[F.coalesce(posts_side[k], comment_counts[k]).alias(k) for k in keys],
+    joined = post_side.join(comment_side, [post_side[k].eqNullSafe(comment_side[k]) for k in keys], "full")
+    return joined.select(*[F.coalesce(post_side[k], comment_side[k]).alias(k) for k in keys],
                          *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                            for c in ("posts", "comments", "post_authors")])
 
