@@ -1,4 +1,4 @@
-"""Integrity report: the key, reference and length rules of the original store.
+"""Integrity report: the key, reference and length rules of the store's schema.
 
 Parquet enforces none of them, so the report lists every violation with
 the offending value and how many rows carry it.  Each rule is an aggregate

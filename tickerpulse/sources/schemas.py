@@ -1,6 +1,6 @@
 """Declared schemas of every table the jobs read or write.
 
-Stored tables keep the column names of the original relational store:
+Stored tables keep the column names of the relational store they mirror:
 ids are short strings, labels are the text ``negative``, ``neutral`` or
 ``positive``, and creation times are UTC timestamps without a zone.
 """
