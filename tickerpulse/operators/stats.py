@@ -79,9 +79,11 @@ def spearman_long(df: DataFrame, keys, measures) -> DataFrame:
     part = [*keys, "col_a", "col_b"]
 
     def avg_rank(c):
+        # Mean of the first and last position of a tie group: rank() and the
+        # count of values <= c share one sort of the partition.
         order = Window.partitionBy(*part).orderBy(c)
-        ties = Window.partitionBy(*part, c)
-        return F.rank().over(order) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
+        upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return (F.rank().over(order) + F.count(F.lit(1)).over(upto)) / 2.0
 
     ranked = _pair_rows(df, keys, measures).select(*part, avg_rank("x").alias("rx"),
                                                    avg_rank("y").alias("ry"))
