@@ -1,0 +1,18 @@
+"""Objects that a Python worker keeps between tasks."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable
+
+
+def kept(name: str, make: Callable):
+    """``make()``, called once in the life of a worker process for each name.
+
+    Functions reach the workers by value, so a module's own globals start
+    anew with each task; the ``sys`` module is the process's own.
+    """
+    store = sys.__dict__.setdefault("_tickerpulse_kept", {})
+    if name not in store:
+        store[name] = make()
+    return store[name]
