@@ -20,7 +20,7 @@ empty table gives an empty result; other columns are left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +66,7 @@ def common_buckets(df: DataFrame, words: int) -> np.ndarray:
 
 
 def describe(df: DataFrame, words: int, threshold: float) -> DataFrame:
-    """id, n (size of the set), a and b (its digest) and prefix (its first n-grams, rarest first)."""
+    """id, n (size of the set), a and b (its digest), histogram, and prefix (its first n-grams, rarest first)."""
     common = df.sparkSession.sparkContext.broadcast(common_buckets(df.select("text"), words))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,27 +77,49 @@ def describe(df: DataFrame, words: int, threshold: float) -> DataFrame:
                 keep = len(s) - int(np.ceil(threshold * len(s) - 1e-9)) + 1 if len(s) else 0
                 order = np.lexsort((s, common.value[bucket(s)]))[:keep]
                 digest = (int(x) for x in (s.sum(), rolling.mixed(s * rolling.BASE).sum()))
-                rows.append((len(s), *(x - (x >> 63 << 64) for x in digest), s[order].view(np.int64)))
-            n, a, b, prefix = zip(*rows, strict=True) if rows else ((),) * 4
+                shape = np.minimum(np.bincount((s & np.uint64(CLASSES - 1)).astype(int), minlength=CLASSES), 255)
+                rows.append((len(s), *(x - (x >> 63 << 64) for x in digest), shape.astype(np.uint8).tobytes(), s[order].view(np.int64)))
+            n, a, b, shapes, prefix = zip(*rows, strict=True) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(x, pa.int64()) for x in (n, a, b)), pa.array(prefix, pa.list_(pa.int64()))],
-                ["id", "n", "a", "b", "prefix"])
+                [batch.column(0), *(pa.array(x, pa.int64()) for x in (n, a, b)), pa.array(shapes, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
+                ["id", "n", "a", "b", "histogram", "prefix"])
 
-    return df.select("id", "text").mapInArrow(first, "id long, n long, a long, b long, prefix array<long>")
+    return df.select("id", "text").mapInArrow(first, "id long, n long, a long, b long, histogram binary, prefix array<long>")
 
 
-def whole_sets(df: DataFrame, words: int) -> DataFrame:
-    """id, histogram and grams (the whole set)."""
+class Listed:
+    """A filter for ids in a bitmap of fixed size.
+
+    It lets all listed ids through and others with the same remainder, so it
+    spares a shuffle most of the rows that a join after it would drop.
+    """
+
+    SLOTS = 1 << 22
+
+    def __init__(self, ids: DataFrame):
+        slots = ids.select(F.pmod("id", F.lit(self.SLOTS)).alias("slot")).distinct().toPandas().slot.to_numpy(np.int64)
+        bits = np.zeros(self.SLOTS, np.uint8)
+        bits[slots] = 1
+        self.bits = ids.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    def only(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        slot = batch.column(0).to_numpy() % self.SLOTS
+        return batch.filter(pa.array((self.bits.value[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)))
+
+    def rows(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` whose first column may be listed."""
+        return df.mapInArrow(lambda batches: map(self.only, batches), df.schema)
+
+
+def whole_sets(df: DataFrame, words: int, listed: Listed) -> DataFrame:
+    """id and grams (the whole set) of the listed texts."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = rolling.Powers()
-        for batch in batches:
-            sets = list(sets_of(batch.column(1), words, powers))
-            shapes = [np.minimum(np.bincount((s & np.uint64(CLASSES - 1)).astype(int), minlength=CLASSES), 255).astype(np.uint8).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(shapes, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["id", "histogram", "grams"])
+        for batch in map(listed.only, batches):
+            sets = [s.tobytes() for s in sets_of(batch.column(1), words, powers)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "grams"])
 
-    return df.select("id", "text").mapInArrow(whole, "id long, histogram binary, grams binary")
+    return df.select("id", "text").mapInArrow(whole, "id long, grams binary")
 
 
 def may_overlap(n: str, m: str, i: str, j: str, threshold: float) -> Column:
@@ -107,33 +129,38 @@ def may_overlap(n: str, m: str, i: str, j: str, threshold: float) -> Column:
     return (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-6) & (most * (1 + threshold) >= (n + m) * threshold - 1e-6)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (x, y) whose sets are similar enough, by histogram first and then by whole sets."""
-    percent = round(threshold * 1000)
-
-    def keep(column: str):
-        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                good = []
-                for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                    a, b = a.as_buffer(), b.as_buffer()
-                    if column == "histogram":
-                        a, b = (np.frombuffer(x, np.uint8).astype(int) for x in (a, b))
-                        apart, total = int(np.abs(a - b).sum()), int(a.sum() + b.sum())
-                        capped = max(a.max(), b.max()) == 255
-                        good.append(capped or (total - apart) * 1000 >= percent * (total + apart))
-                    else:
-                        a, b = (np.frombuffer(x, np.uint64) for x in (a, b))
-                        both = np.sort(np.concatenate([a, b]), kind="stable")
-                        shared = int((both[1:] == both[:-1]).sum())
-                        good.append(shared * 1000 >= percent * (len(a) + len(b) - shared))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["x", "y"]).filter(pa.array(good, pa.bool_()))
-        return check
-
-    for column in ("histogram", "grams"):
-        x, y = (sets.select(F.col("id").alias(c), F.col(column).alias(f"{c}_set")) for c in ("x", "y"))
-        pairs = pairs.join(x, "x").join(y, "y").select("x", "y", "x_set", "y_set").mapInArrow(keep(column), "x long, y long")
-    return pairs
+def alike(a: np.ndarray, b: np.ndarray) -> float:
+    """The most that two sets with these histograms can be alike."""
+    a, b = a.astype(int), b.astype(int)
+    if max(a.max(), b.max()) == 255:
+        return 1.0
+    apart, total = np.abs(a - b).sum(), a.sum() + b.sum()
+    return (total - apart) / (total + apart)
+
+
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared / (len(a) + len(b) - shared)
+
+
+def compared(pairs: DataFrame, values: DataFrame, measure: Callable, kind: type, threshold: float) -> DataFrame:
+    """The pairs (x, y) for whose ``values`` (id, value) the measure reaches the threshold."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [measure(*(np.frombuffer(v.as_buffer(), kind) for v in pair)) >= threshold - 1e-12
+                    for pair in zip(batch.column(2), batch.column(3), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["x", "y"]).filter(pa.array(good, pa.bool_()))
+
+    x, y = (values.toDF(c, f"{c}_value") for c in ("x", "y"))
+    return pairs.join(x, "x").join(y, "y").select("x", "y", "x_value", "y_value").mapInArrow(keep, "x long, y long")
+
+
+def meeting(x: DataFrame, y: DataFrame, condition: Column, threshold: float) -> DataFrame:
+    """Pairs (x, y) of ids that share a prefix n-gram and pass the length and positional filters."""
+    x = x.select("gram", *(F.col(c).alias(f"x_{c}") for c in x.columns if c != "gram"))
+    return (x.join(y, "gram").where(condition & may_overlap("x_n", "n", "x_place", "place", threshold))
+            .select(F.col("x_id").alias("x"), F.col("id").alias("y")).distinct())
 
 
 def connected(groups: DataFrame, links: DataFrame, save) -> DataFrame:
@@ -168,29 +195,40 @@ def group_near_duplicates(df: DataFrame, words: int, threshold: float, key: str
         table.write.parquet(path := f"{folder}/{next(tables)}")
         return spark.read.schema(table.schema).parquet(path)
 
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
+
     docs = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     rows = save(describe(docs, words, threshold))
+    shapes = rows.select("id", "histogram")
     equal = rows.where("n > 0").groupBy("n", "a", "b").agg(F.min("id").alias("first"))
-    firsts = rows.join(equal.select(F.col("first").alias("id")), "id", "left_semi")
+    firsts = rows.select("id", "n", "prefix").join(equal.select(F.col("first").alias("id")), "id", "left_semi")
     entries = firsts.select("id", "n", F.size("prefix").alias("most"), F.posexplode("prefix").alias("place", "gram"))
     entries = save(entries.withColumn("sharing", F.count("*").over(Window.partitionBy("gram"))).where("sharing > 1").drop("sharing"))
     own = entries.groupBy("id").agg((F.max("most") - F.count("*")).alias("own"))
     entries = save(entries.join(own, "id").withColumn(
         "turn", F.row_number().over(Window.partitionBy("gram").orderBy("own", "id"))).select("id", "n", "place", "gram", "turn"))
-    groups = save(own.select("id", F.col("id").alias("group")))
-    sets = save(whole_sets(docs.join(own.select("id"), "id", "left_semi"), words))
+
+    # texts whose histogram is like that of any text they meet; only their whole sets are needed
+    first_come = meeting(entries.where(F.col("turn") <= HUBS[-1]), entries, F.col("x_turn") < F.col("turn"), threshold)
+    near = save(ends(compared(first_come, shapes, alike, np.uint8, threshold)))
+    others = meeting(entries.join(near, "id", "left_anti"), entries, F.col("x_id") != F.col("id"), threshold)
+    near = save(near.union(ends(compared(others, shapes, alike, np.uint8, threshold))).distinct())
+    entries = save(entries.join(near, "id", "left_semi"))
+    sets = save(whole_sets(docs, words, Listed(near)))
+
+    groups = save(near.select("id", F.col("id").alias("group")))
     for after, upto in zip((0, *HUBS), (*HUBS, None), strict=True):
         found = entries.join(groups, "id")
-        y = found.where(F.col("turn") > after)
-        x = y if upto is None else y.where(F.col("turn") <= upto)
         if upto is None:
             mixed = found.groupBy("gram").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("gram")
-            x, y = (z.join(mixed, "gram", "left_semi") for z in (x, y))
-        x = x.select("gram", *(F.col(c).alias(f"x_{c}") for c in ("id", "n", "place", "turn", "group")))
-        pairs = (x.join(y, "gram").where((F.col("x_turn") < F.col("turn")) & (F.col("x_group") != F.col("group"))
-                                         & may_overlap("x_n", "n", "x_place", "place", threshold))
-                 .select(F.col("x_id").alias("x"), F.col("id").alias("y")).distinct())
-        groups = connected(groups, save(verified(pairs, sets, threshold)), save)
+            found = found.join(mixed, "gram", "left_semi")
+        y = found.where(F.col("turn") > after)
+        x = y if upto is None else y.where(F.col("turn") <= upto)
+        pairs = meeting(x, y, (F.col("x_turn") < F.col("turn")) & (F.col("x_group") != F.col("group")), threshold)
+        pairs = save(compared(pairs, shapes, alike, np.uint8, threshold))
+        links = compared(pairs, Listed(ends(pairs)).rows(sets), jaccard, np.uint64, threshold)
+        groups = connected(groups, save(links), save)
     component = (equal.join(groups.withColumnRenamed("id", "first"), "first", "left")
                  .select("n", "a", "b", F.coalesce("group", "first").alias("component")))
     return (rows.join(component, ["n", "a", "b"], "left")
