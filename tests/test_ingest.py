@@ -76,3 +76,13 @@ def test_collect_posts_twice_appends_nothing_new(spark, tmp_path):
     assert posts["a2"].author is None
     quarantined = spark.read.parquet(f"{store_dir}/quarantine_raw_posts.parquet").collect()
     assert [(r.id, r.reason) for r in quarantined] == [("t3_abcdef", "bad_id")]
+
+
+def test_the_first_fetched_row_under_a_post_in_need_is_collected(spark):
+    posts = spark.createDataFrame([("p1", 3), ("p2", 0)], "id string, num_comments int")
+    stored = spark.createDataFrame([], "id string, parent_id string")
+    feed = spark.createDataFrame(
+        [("c1", "t3_p2", "t3_p2", "a", "early", 10, 20), ("c1", "t3_p1", "t3_p1", "a", "late", 10, 30)],
+        "id string, link_id string, parent_id string, author string, body string, created_utc long, retrieved_utc long")
+    rows = ingest.new_comments(feed, posts, stored).collect()
+    assert [(r.id, r.parent_id, r.body) for r in rows] == [("c1", "p1", "late")]

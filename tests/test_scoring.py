@@ -36,10 +36,22 @@ def test_model_scorer_records_failures(spark):
     got = {r.id: r for r in sentiment.model_scores(df, sentiment.StandInClassifier).collect()}
     assert got["t0"].error is None and got["t0"].label in ("negative", "neutral", "positive")
     assert sum(got["t0"].scores) == pytest.approx(1.0)
-    assert got["t1"].error == "input too long" and got["t1"].scores is None and got["t1"].label is None
+    assert got["t1"].error is None and got["t1"].label is not None
     assert got["t2"].error == "no text"
 
 
+def test_long_texts_are_scored_to_their_end(spark):
+    start = " ".join(["w"] * 1000)
+    df = texts(spark, [f"{start} {' '.join([end] * 1000)}" for end in ("a", "b", "c", "d")])
+    rows = sentiment.model_scores(df, sentiment.StandInClassifier).collect()
+    assert len({tuple(r.scores) for r in rows}) > 1 and all(r.label for r in rows)
+
+
+def test_a_lone_lexicon_emoji_counts(spark):
+    lex = spark.createDataFrame([("\U0001F680", 2.5)], "token string, valence double")
+    assert sentiment.lexicon_scores(texts(spark, ["\U0001F680"]), lex).first().label == "positive"
+
+
 def result(i, col, model, scores, when, error=None):
     return (i, col, model, scores, error, dt.datetime(2021, 1, 1) + dt.timedelta(minutes=when))
 

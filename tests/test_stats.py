@@ -136,3 +136,9 @@ def test_granger_null_when_too_short(spark):
     rows = stats.granger_tests(df, ["symbol"], ["step"], "score", ["close"], 2).collect()
     assert len(rows) == 2
     assert all(r.f_stat is None and r.df_denom <= 0 for r in rows)
+
+
+def test_ttest_without_one_of_the_groups(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 4.0)], "g string, score double")
+    r = stats.pooled_ttest(df, "g", "a", "b").first()
+    assert (r.n_a, r.n_b, r.t, r.p_value) == (3, 0, None, None)

@@ -34,5 +34,5 @@ def mention_keys(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     runs = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(_MENTION), 0)
     keys = F.transform(
-        runs, lambda r: F.when(r.startswith("$"), F.upper(F.substring(r, 2, 1 << 20))).otherwise(r))
+        runs, lambda r: F.when(r.startswith("$"), F.upper(F.regexp_replace(r, r"^\$", ""))).otherwise(r))
     return F.array_distinct(keys)

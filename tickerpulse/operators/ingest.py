@@ -143,7 +143,7 @@ def _parent_comment(parent_id: Column) -> Column:
     return F.regexp_replace(parent_id, r"^t1_", "")
 
 
-def resolve_pointers(state: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_pointers(state: DataFrame) -> DataFrame:
     """Follow ``ptr`` links until each row reaches a row with a known ``post``.
 
     ``state`` has ``id, post, ptr``: a row with ``post`` set is resolved; a
@@ -160,8 +160,7 @@ def resolve_pointers(state: DataFrame, max_rounds: int = 64) -> DataFrame:
     pending_rows = F.col("post").isNull() & F.col("ptr").isNotNull()
     state = state.checkpoint()
     pending = state.where(pending_rows).count()
-    rounds = 0
-    while pending and rounds < max_rounds:
+    while pending:
         target = state.select(F.col("id").alias("t_id"), F.col("post").alias("t_post"),
                               F.col("ptr").alias("t_ptr"))
         active = state.where(pending_rows)
@@ -171,7 +170,6 @@ def resolve_pointers(state: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("t_post").isNull() & F.col("t_id").isNotNull(), F.col("t_ptr")).alias("ptr"))
         state = done.unionByName(stepped).checkpoint()
         now = state.where(pending_rows).count()
-        rounds += 1
         if now == pending:
             break
         pending = now
@@ -219,11 +217,13 @@ def as_stored_comments(rows: DataFrame) -> DataFrame:
 
 def new_comments(raw_comments: DataFrame, posts: DataFrame, comments: DataFrame,
                  flattened: DataFrame | None = None) -> DataFrame:
-    """Feed comments of posts that claim comments but have none stored, not yet stored."""
+    """Feed comments of posts that claim comments but have none stored, not yet stored.
+
+    Of rows that share an id, the first fetched one that belongs to such a post is taken.
+    """
     flattened = flatten_comments(raw_comments) if flattened is None else flattened
-    winners = first_fetched(valid_comments(raw_comments))
-    resolved = resolve_rows(winners, flattened)
+    resolved = resolve_rows(valid_comments(raw_comments), flattened)
     backlog = posts_missing_comments(posts, comments).select(F.col("id").alias("post_id"))
     stored = comments.select("id").where(F.col("id").isNotNull())
-    return as_stored_comments(resolved.join(backlog, "post_id", "left_semi")
-                              .join(stored, "id", "left_anti"))
+    wanted = resolved.join(backlog, "post_id", "left_semi").join(stored, "id", "left_anti")
+    return as_stored_comments(first_fetched(wanted))

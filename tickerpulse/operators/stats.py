@@ -185,7 +185,8 @@ def pooled_ttest(df: DataFrame, group_col: str, a_value: str, b_value: str,
     """Two-sided, pooled-variance t-test of ``value_col`` between two groups.
 
     One aggregate pass with conditional counts, means and sample variances.
-    ``t`` and ``p_value`` are NULL when ``df < 1`` or the pooled variance is 0.
+    ``t`` and ``p_value`` are NULL when a group has no rows, ``df < 1`` or the
+    pooled variance is 0.
     """
     is_a = F.col(group_col) == a_value
     is_b = F.col(group_col) == b_value
@@ -199,9 +200,9 @@ def pooled_ttest(df: DataFrame, group_col: str, a_value: str, b_value: str,
     dof = F.col("n_a") + F.col("n_b") - 2
     s2 = F.try_divide((F.col("n_a") - 1) * F.coalesce("var_a", F.lit(0.0))
                       + (F.col("n_b") - 1) * F.coalesce("var_b", F.lit(0.0)), dof.cast("double"))
-    ok = (dof >= 1) & (s2 > 0)
+    ok = (dof >= 1) & (s2 > 0) & (F.col("n_a") > 0) & (F.col("n_b") > 0)
     t = F.when(ok, (F.col("mean_a") - F.col("mean_b"))
-               / F.sqrt(s2 * (1.0 / F.col("n_a") + 1.0 / F.col("n_b"))))
+               / F.sqrt(s2 * (F.try_divide(F.lit(1.0), "n_a") + F.try_divide(F.lit(1.0), "n_b"))))
     return (grouped.withColumn("df", dof.cast("bigint")).withColumn("t", t)
             .select(*keys, "n_a", "n_b", "mean_a", "mean_b", "df", "t",
                     F.when(F.col("t").isNotNull(), t_two_sided_p(F.col("t"), F.col("df")))

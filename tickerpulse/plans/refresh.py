@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.time import utc_date
-from tickerpulse.operators import ingest, sentiment, tagging
+from tickerpulse.operators import ingest, tagging
 from tickerpulse.plans.scoring import scored_comments, scored_posts
 from tickerpulse.session import work_dir
 from tickerpulse.sources import schemas, sinks
@@ -35,12 +35,14 @@ def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def _write_once(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> None:
     if not sinks.table_exists(spark, path):
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)  # few files a day, however many tasks
         sinks.write_snapshot(df, path, partition_by)
 
 
 def run_refresh(spark: SparkSession, feed_dir: str, store_dir: str, run_dir: str,
                 forum: str = ingest.DEFAULT_FORUM, start="2020-12-01", end="2022-01-01",
-                factory: Callable[[], object] = sentiment.StandInClassifier) -> DataFrame:
+                *, factory: Callable[[], object]) -> DataFrame:
     """Run (or resume) every stage; returns the row count of each table written."""
     feed, store = Tables(spark, feed_dir), Tables(spark, store_dir)
     posts_1 = _stage_table(run_dir, "collect_posts", "posts")
@@ -75,6 +77,6 @@ def run_refresh(spark: SparkSession, feed_dir: str, store_dir: str, run_dir: str
     return reduce(DataFrame.unionByName, counts)
 
 
-def refresh_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+def refresh_corpus(spark: SparkSession, base_dir: str, factory: Callable[[], object]) -> DataFrame:
     """Refresh a copy of the store under ``base_dir`` from its own feeds, in a new run folder."""
-    return run_refresh(spark, base_dir, base_dir, work_dir(spark, "refresh_corpus"))
+    return run_refresh(spark, base_dir, base_dir, work_dir(spark, "refresh_corpus"), factory=factory)

@@ -14,10 +14,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _plain(path: str) -> str:
+    """A path that is the same for all spellings of a local file; others stay as they are."""
+    scheme, _, rest = path.partition(":")
+    if scheme != "file" and "://" in path:
+        return path
+    return os.path.abspath("/" + rest.lstrip("/") if scheme == "file" else path)
+
+
 def _reads_from(df: DataFrame, path: str) -> bool:
-    target = os.path.abspath(path.replace("file:", "")) if "://" not in path else path
+    target = _plain(path)
     for f in df.inputFiles():
-        local = f.replace("file://", "").replace("file:", "")
+        local = _plain(f)
         if local.startswith(target.rstrip("/") + "/") or local == target:
             return True
     return False

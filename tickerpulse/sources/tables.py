@@ -8,8 +8,6 @@ into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse.sources import schemas
@@ -21,7 +19,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table, feed or reference table by name."""
-    return read_path(spark, table_path(base_dir, name), schemas.TABLES[name])
+    schema = schemas.TABLES[name]
+    return read_path(spark, table_path(base_dir, name), schema).select(*schema.fieldNames())
 
 
 def read_path(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -43,6 +42,3 @@ class Tables:
         if name not in schemas.TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
-
-    def exists(self, name: str) -> bool:
-        return os.path.exists(table_path(self.base_dir, name))
