@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.worker import kept
+from tickerpulse.worker import kept
 
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,7 +97,7 @@ class Codec:
     def _encode(self, text: str) -> bytes:
         """Ids of all pre-tokens as little-endian 32-bit integers."""
         parts = [t.encode().decode("latin-1").translate(self.mapped) for t in self.split(text)]
-        return np.fromiter((i for ids in self.pieces.encode(parts) for i in ids), "<u4").tobytes()
+        return np.fromiter((i for ids in self.pieces.encode(parts, num_threads=1) for i in ids), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """As :meth:`_encode`, but remembering words.
@@ -129,8 +129,8 @@ def codec_of(model) -> Codec:
 
 def broadcast_model(spark: SparkSession, rank_file: str):
     """The vocabulary's model, of fixed size, for all workers."""
-    lines = [r.value for r in spark.read.text(rank_file).collect()]
-    return spark.sparkContext.broadcast(serialised_model(read_ranks(lines)))
+    with open(rank_file) as lines:
+        return spark.sparkContext.broadcast(serialised_model(read_ranks(list(lines))))
 
 
 def encode_texts(df: DataFrame, rank_file: str, text: str = "text", out: str = "token_ids") -> DataFrame:
@@ -166,4 +166,4 @@ def round_trip(df: DataFrame, rank_file: str, key: str = "doc_id", text: str = "
 def tokenize_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as digests.  ``tokenizer_dir``: by default ``$TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return round_trip(spark.read.parquet(f"{base_dir}/documents.parquet"), f"file://{os.path.abspath(folder)}/byte_bpe_50k.tiktoken")
+    return round_trip(spark.read.parquet(f"{base_dir}/documents.parquet"), os.path.join(folder, "byte_bpe_50k.tiktoken"))

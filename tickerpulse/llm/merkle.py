@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LEAF_CHARS = 240
 
@@ -62,14 +63,14 @@ def differing_leaves(a: str, b: str) -> list[int]:
     return [i for i, leaf in enumerate(leaves_of(a)) if leaf not in other]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fingerprints(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Column function: the fingerprint of each text."""
     for batch in texts:
         yield batch.fillna("").map(fingerprint)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def likenesses(a: pd.Series, b: pd.Series) -> pd.Series:
     """Column function: the likeness of two fingerprints."""
     return pd.Series([likeness(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")

@@ -31,7 +31,7 @@ from tickerpulse.llm import rolling
 from tickerpulse.session import work_dir
 
 #: Hashed n-grams are counted in so many buckets to tell common ones from rare ones.
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 #: Classes of a set's histogram.
 CLASSES = 64
 #: An n-gram's documents are compared with the first, then with the next ones up to this place, then all.
@@ -39,7 +39,7 @@ HUBS = (1, 6)
 
 
 def bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - 20)).astype(np.int64)
+    return (hashes >> np.uint64(64 - 22)).astype(np.int64)
 
 
 def sets_of(texts: pa.Array, words: int, powers: rolling.Powers) -> Iterator[np.ndarray]:
@@ -56,12 +56,12 @@ def common_buckets(df: DataFrame, words: int) -> np.ndarray:
             if found:
                 counts += np.bincount(bucket(np.concatenate(found)), minlength=BUCKETS)
         mean = counts.mean()
-        often = np.flatnonzero(counts > mean + 5 * np.sqrt(mean) + 3)
+        often = np.flatnonzero(counts > mean + 3 * np.sqrt(mean) + 1)
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], ["bucket", "n"])
 
-    out = np.zeros(BUCKETS, np.int64)
-    for r in df.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        out[r.bucket] = r.n
+    rows = df.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(BUCKETS, np.float32)
+    out[rows.bucket.to_numpy(np.int64)] = rows.n
     return out
 
 

@@ -77,7 +77,7 @@ def candidates(sums: np.ndarray, offset: int, n: int, length: int, marks, bucket
     change = np.zeros(n + 1, np.int32)
     np.add.at(change, np.maximum(again - PERIOD + 1, 0), 1)
     np.add.at(change, again + 1, -1)
-    return np.flatnonzero(np.cumsum(change[: n - length + 1]) > 0)
+    return np.flatnonzero(np.cumsum(change[: max(0, n - length + 1)]) > 0)
 
 
 def texts_of(batch: pa.RecordBatch, powers: rolling.Powers) -> Iterator[tuple[int, np.ndarray, np.ndarray, int, int]]:
