@@ -33,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Bytes that stand for themselves; the others take the characters from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Encoded words that a worker remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -97,7 +97,7 @@ class Codec:
     def _encode(self, text: str) -> bytes:
         """Ids of all pre-tokens as little-endian 32-bit integers."""
         parts = [t.encode().decode("latin-1").translate(self.mapped) for t in self.split(text)]
-        return np.fromiter((i for ids in self.pieces.encode(parts, num_threads=1) for i in ids), "<u4").tobytes()
+        return np.fromiter((i for part in parts for i in self.pieces.encode(part)), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """As :meth:`_encode`, but remembering words.
