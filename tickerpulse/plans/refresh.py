@@ -1,82 +1,102 @@
-"""Refreshing the corpus end to end: collect, tag, score.
-
-Stages run in order: collect posts, collect comments, tag tickers, score
-posts, score comments.  Each stage writes complete new versions of the
-tables it changes into its own folder under the run folder; a stage whose
-output is already committed is skipped, so calling the job again after a
-stop resumes at the first unfinished stage and never writes a row twice.
+"""Refreshing the store end to end, and publishing the result as the new store.
+
+A refresh collects posts and comments from the feeds, rebuilds both ticker
+bridges and brings the labels up to date, either by running the scorers or by
+merging results that a scorer delivered.  All tables go to one new version of
+the store (:mod:`tickerpulse.sources.store`): a stopped run called again
+continues with the first table that is missing, and the next refresh starts
+from what the last one published.
+
+The functions taking ``base_dir`` read feeds, reference tables and the first
+version of the store from there.  ``store_dir`` is the store's own folder; a
+new one under the shared folder is taken where it is left out.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.time import utc_date
-from tickerpulse.operators import ingest, tagging
+from tickerpulse.operators import ingest, scoring, tagging
+from tickerpulse.plans.corpus import COLLECT_END, COLLECT_START
 from tickerpulse.plans.scoring import scored_comments, scored_posts
 from tickerpulse.session import work_dir
-from tickerpulse.sources import schemas, sinks
-from tickerpulse.sources.tables import Tables, read_path
-
-STAGES = ("collect_posts", "collect_comments", "tag_symbols", "score_posts", "score_comments")
-
-
-def _stage_table(run_dir: str, stage: str, table: str) -> str:
-    return f"{run_dir}/{STAGES.index(stage) + 1}_{stage}/{table}.parquet"
-
-
-def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return read_path(spark, path).select(*schemas.TABLES[name].fieldNames())
-
-
-def _write_once(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> None:
-    if not sinks.table_exists(spark, path):
-        if partition_by:
-            df = df.hint("rebalance", *partition_by)  # few files a day, however many tasks
-        sinks.write_snapshot(df, path, partition_by)
-
-
-def run_refresh(spark: SparkSession, feed_dir: str, store_dir: str, run_dir: str,
-                forum: str = ingest.DEFAULT_FORUM, start="2020-12-01", end="2022-01-01",
-                *, factory: Callable[[], object]) -> DataFrame:
-    """Run (or resume) every stage; returns the row count of each table written."""
-    feed, store = Tables(spark, feed_dir), Tables(spark, store_dir)
-    posts_1 = _stage_table(run_dir, "collect_posts", "posts")
-    new_posts = ingest.new_posts(feed.raw_posts, store.posts, forum, start, end)
-    _write_once(spark, store.posts.unionByName(new_posts).withColumn("created_date", utc_date("created_at")),
-                posts_1, ["created_date"])
-    posts = _read(spark, posts_1, "posts")
-
-    comments_2 = _stage_table(run_dir, "collect_comments", "comments")
-    new_comments = ingest.new_comments(feed.raw_comments, posts, store.comments)
-    _write_once(spark, store.comments.unionByName(new_comments), comments_2)
-    comments = _read(spark, comments_2, "comments")
-
-    xref_posts = _stage_table(run_dir, "tag_symbols", "posts_stocks_xref")
-    xref_comments = _stage_table(run_dir, "tag_symbols", "comments_stocks_xref")
-    _write_once(spark, tagging.tag_posts(posts, store.stocks), xref_posts)
-    _write_once(spark, tagging.tag_comments(comments, store.stocks), xref_comments)
-
-    posts_4 = _stage_table(run_dir, "score_posts", "posts")
-    _write_once(spark, scored_posts(posts, store.lexicon, factory)
-                .withColumn("created_date", utc_date("created_at")), posts_4, ["created_date"])
-    comments_5 = _stage_table(run_dir, "score_comments", "comments")
-    _write_once(spark, scored_comments(comments, store.lexicon, factory), comments_5)
-
-    written = [("collect_posts", "posts", posts_1), ("collect_comments", "comments", comments_2),
-               ("tag_symbols", "posts_stocks_xref", xref_posts),
-               ("tag_symbols", "comments_stocks_xref", xref_comments),
-               ("score_posts", "posts", posts_4), ("score_comments", "comments", comments_5)]
-    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(stage).alias("stage"), F.lit(table).alias("table_name"), "rows")
-              for stage, table, path in written]
-    return reduce(DataFrame.unionByName, counts)
-
-
-def refresh_corpus(spark: SparkSession, base_dir: str, factory: Callable[[], object]) -> DataFrame:
-    """Refresh a copy of the store under ``base_dir`` from its own feeds, in a new run folder."""
-    return run_refresh(spark, base_dir, base_dir, work_dir(spark, "refresh_corpus"), factory=factory)
+from tickerpulse.sources.store import Store
+from tickerpulse.sources.tables import Tables
+
+STAGES = ("collect_posts", "collect_comments", "tag_posts", "tag_comments", "score_posts", "score_comments")
+
+
+def open_store(spark: SparkSession, base_dir: str, store_dir: str | None) -> Store:
+    return Store(spark, store_dir or work_dir(spark, "store"), Tables(spark, base_dir))
+
+
+def collect_and_tag(store: Store, feed: Tables, forum: str = ingest.DEFAULT_FORUM,
+                    start=COLLECT_START, end=COLLECT_END) -> tuple[DataFrame, DataFrame]:
+    """Posts and comments grown by what the feeds add; both bridges rebuilt, invalid rows set aside."""
+    store.keep("quarantine_raw_posts", lambda: ingest.quarantine_posts(feed.raw_posts))
+    old_posts, old_comments = store.read("posts"), store.read("comments")
+    posts = old_posts.unionByName(store.keep(
+        "new_posts", lambda: ingest.new_posts(feed.raw_posts, old_posts, forum, start, end)))
+    flattened = store.keep("flattened_comments", lambda: ingest.flatten_comments(feed.raw_comments).select("id", "post_id"))
+    store.keep("quarantine_raw_comments", lambda: ingest.quarantine_comments(feed.raw_comments, flattened))
+    comments = old_comments.unionByName(store.keep(
+        "new_comments", lambda: ingest.new_comments(feed.raw_comments, posts, old_comments, flattened)))
+    store.keep("posts_stocks_xref", lambda: tagging.tag_posts(posts, feed.stocks))
+    store.keep("comments_stocks_xref", lambda: tagging.tag_comments(comments, feed.stocks))
+    return posts, comments
+
+
+def score_and_publish(spark: SparkSession, base_dir: str, store: Store, factory: Callable[[], object]) -> DataFrame:
+    """One refresh with both scorers; returns the rows that each stage handled."""
+    feed = Tables(spark, base_dir)
+    posts, comments = collect_and_tag(store, feed)
+    handled = [store.made(name) for name in ("new_posts", "new_comments", "posts_stocks_xref", "comments_stocks_xref")]
+    handled += [ingest.unscored_posts(posts), comments]
+    store.keep("posts", lambda: scored_posts(posts, feed.lexicon, factory))
+    store.keep("comments", lambda: scored_comments(comments, feed.lexicon, factory))
+    store.publish()
+    counts = [(i, stage, rows.count()) for i, (stage, rows) in enumerate(zip(STAGES, handled, strict=True), 1)]
+    return spark.createDataFrame(counts, "stage_no int, stage string, row_count long")
+
+
+def texts_with_tags(store: Store) -> DataFrame:
+    """Every post and comment of the published store with its tickers and labels."""
+    def side(kind: str, table: str, parent: str, title: bool, text: str) -> DataFrame:
+        tags = (store.read(f"{table}_stocks_xref").groupBy("id")
+                .agg(F.array_sort(F.collect_set("symbol")).alias("symbols")))
+        labels = [(F.col(f"{m}_score_title") if title else F.lit(None).cast("string")).alias(f"{m}_score_title")
+                  for m in scoring.MODELS]
+        return store.read(table).join(tags, "id", "left").select(
+            F.lit(kind).alias("kind"), "id", F.expr(parent).alias("parent_id"), "author", "created_at",
+            F.coalesce("symbols", F.array().cast("array<string>")).alias("symbols"), *labels,
+            *[F.col(f"{m}_score_{text}").alias(f"{m}_score_text") for m in scoring.MODELS])
+
+    return side("post", "posts", "CAST(NULL AS STRING)", True, "post_text").unionByName(
+        side("comment", "comments", "parent_id", False, "body"))
+
+
+def publish_refresh(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Refresh the store, taking labels from delivered scorer results; returns its posts and comments."""
+    store, feed = open_store(spark, base_dir, store_dir), Tables(spark, base_dir)
+    posts, comments = collect_and_tag(store, feed)
+    store.keep("posts", lambda: scoring.upsert_post_scores(posts, feed.score_results))
+    store.keep("comments", lambda: scoring.upsert_comment_scores(comments, feed.score_results))
+    store.publish()
+    return texts_with_tags(store)
+
+
+def refresh_corpus(spark: SparkSession, base_dir: str, store_dir: str | None = None, *,
+                   factory: Callable[[], object]) -> DataFrame:
+    """Refresh the store with both scorers; returns its posts and comments."""
+    store = open_store(spark, base_dir, store_dir)
+    score_and_publish(spark, base_dir, store, factory)
+    return texts_with_tags(store)
+
+
+def refresh_corpus_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None, *,
+                          factory: Callable[[], object]) -> DataFrame:
+    """Refresh the store with both scorers; returns how many rows each stage handled."""
+    return score_and_publish(spark, base_dir, open_store(spark, base_dir, store_dir), factory)
