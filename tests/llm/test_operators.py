@@ -119,13 +119,46 @@ def test_toxicity_learns_stems_and_reads_clauses(spark):
 
 
 def test_quality_prefers_text_like_the_trusted(spark):
-    texts = [words(60, i) for i in range(200)] + ["%&$ ## " * 40, None, "ab"]
+    texts = [words(60, i) for i in range(200)] + ["%&$ ## " * 40, None, " \n"]
     docs = make(spark, texts)
     rows = {r.doc_id: r for r in quality.judge(docs, docs.where("doc_id < 150")).collect()}
     assert len(rows) == 203 and sum(rows[i].keep for i in range(200)) > 180
-    assert not rows[200].keep and not rows[201].keep and rows[201].perplexity is None
-    counts = np.random.default_rng(0).integers(0, 5, (4,) * 4)
-    assert np.exp(quality.kneser_ney(counts)).sum(-1) == pytest.approx(np.ones((4,) * 3), abs=1e-4)
+    assert not rows[200].keep and not rows[201].keep and rows[201].perplexity is None and rows[202].perplexity is None
+    assert not any(r.keep for r in quality.judge(docs, docs.limit(0)).collect())
+    assert quality.judge(docs.limit(0), docs).count() == 0
+
+
+@pytest.mark.parametrize("share", [1, 200, 1 << 19])
+def test_perplexity_equals_the_plain_formula(spark, monkeypatch, share):
+    """Whether n-grams are looked up in the broadcast, in the join or in both."""
+    monkeypatch.setattr(quality, "SHARE", share)
+    trusted = [words(50, i, 40) for i in range(30)]
+    texts = [words(30, 77, 40), "w1 new W2 w3 new", "w5", "nothing known here"]
+    pairs = collections.Counter(p for t in trusted for p in zip(["|", *t.split()], [*t.split(), "|"], strict=True))
+    kinds = collections.Counter(b for _, b in pairs)
+
+    def discounts(counts):
+        n = [max(1, sum(c == i for c in counts.values())) for i in range(5)]
+        y = n[1] / (n[1] + 2 * n[2])
+        return [0] + [min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.05), (0.95, 1.9, 2.9)[i - 1]) for i in (1, 2, 3)]
+
+    high, low = discounts(pairs), discounts(kinds)
+    spare = sum(low[min(c, 3)] for c in kinds.values()) / len(pairs) / (len(kinds) + 1)
+
+    def chance(a, b):
+        lower = spare + (kinds[b] - low[min(kinds[b], 3)]) / len(pairs)
+        after = {p: c for p, c in pairs.items() if p[0] == a}
+        if not after:
+            return lower
+        rest = sum(high[min(c, 3)] for c in after.values())
+        return (pairs[a, b] - high[min(pairs[a, b], 3)] + rest * lower) / sum(after.values())
+
+    assert sum(chance("w1", b) for b in [*kinds, "new"]) == pytest.approx(1)
+    rows = quality.perplexities(make(spark, texts), *quality.learn(make(spark, trusted).select("text"))).collect()
+    for r in rows:
+        w = texts[r.doc_id].lower().split()
+        logs = [np.log(chance(a, b)) for a, b in zip(["|", *w], [*w, "|"], strict=True)]
+        assert r.perplexity == pytest.approx(np.exp(-np.mean(logs)))
 
 
 def test_repeats_equal_brute_force(spark):

@@ -1,16 +1,24 @@
 """Quality by an interpolated modified Kneser-Ney model of trusted text.
 
-The model is of order four over ``SYMBOLS`` classes of UTF-8 bytes (letters,
-capitals, digits, kinds of punctuation, accented letters).  All trusted text is
-counted; tasks count for themselves and a shuffle by n-gram adds up the
-shards' counts.  With that alphabet there are at most ``SYMBOLS ** 4`` n-grams
-however large the corpus, so the finished table has a fixed size and every
-task can look up each document's n-grams in it.  A document is kept if its perplexity is not
-above what nearly all trusted documents of its language have.
-
-Defined cases: texts under four bytes and null texts have no perplexity and are
-not kept; a language without trusted documents has the limit of all
-languages together; without any trusted text the model is uniform.
+The model is of order two over words (A-Z as a-z); an edge mark stands before
+and after each text.  All trusted text is counted, and the counts are a table
+that grows with it.  An n-gram's *gain* is what knowing it adds to the log
+probability over what its parts say: a text's log probability is the sum of the
+gains of its words and word pairs, plus that of an unknown word for each word.
+So perplexities come from one join of the texts' n-grams with the gains.
+
+N-grams that make up more than 1 / ``SHARE`` of the trusted text are fewer than
+``SHARE`` for each order.  Tasks get those in a broadcast and add them up where
+the text is; only the rarer ones are shuffled.
+
+A text is kept if its perplexity is not above what nearly all trusted texts of
+its language have.  Every fifth trusted text serves for these limits and is not
+counted, since a model is too sure of what it has seen.
+
+Defined cases: texts without words and null texts have no perplexity and are
+not kept; rows without an id are left out, and rows of one id count as one
+text; a language without trusted texts has the limit of all languages
+together; without any trusted text nothing is kept; other columns are left out.
 """
 
 from __future__ import annotations
@@ -19,113 +27,144 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import rolling
 from tickerpulse.session import work_dir
 
-ORDER = 4
 #: Share of a language's trusted documents that its limit lets pass.
 QUANTILE = 0.99
+SHARE = 1 << 19
+#: Word pairs that a task adds up before it passes them on.
+HELD = 1 << 21
+#: Stands for the edge of a text.
+EDGE = rolling.mixed(np.array([1], np.uint64))[0]
 
 
-def byte_classes() -> np.ndarray:
-    """The class of each byte; letters first."""
-    out = np.full(256, 26)                                   # other symbols
-    out[97:123] = np.arange(26)
-    for i, group in enumerate((range(65, 91), range(48, 58), b" ", b"\t\n\r", b".", b",", b"'\"-():;?!", range(192, 196), range(196, 256))):
-        out[list(group)] = 27 + i
-    out[128:192] = 36 + np.arange(64) // 11                  # second and later bytes of a character
-    return out
+def tokens(data: np.ndarray, offsets: np.ndarray, powers: rolling.Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word before, word, index of its text); each text ends with an edge."""
+    hashes, bounds = rolling.words(data, offsets, powers)
+    right = np.insert(hashes, bounds[1:], EDGE)
+    return np.r_[EDGE, right[:-1]], right, np.repeat(np.arange(len(offsets) - 1), np.diff(bounds) + 1)
 
 
-CLASSES = byte_classes()
-SYMBOLS = int(CLASSES.max()) + 1
+def pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left ^ (right << np.uint64(21) | right >> np.uint64(43))
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """The number of the n-gram that ends at each byte from the fourth on."""
-    c = CLASSES[data]
-    out = c[: len(c) - ORDER + 1].copy()
-    for i in range(1, ORDER):
-        out = out * SYMBOLS + c[i: len(c) - ORDER + 1 + i]
-    return out
+def pair_key_column(left: str, right: str) -> Column:
+    """The same as :func:`pair_key`."""
+    return F.col(left).bitwiseXOR(F.shiftleft(right, 21).bitwiseOR(F.shiftrightunsigned(right, 43)))
 
 
-def inner(offsets: np.ndarray, n: int) -> np.ndarray:
-    """Which n-grams of a piece lie within one text."""
-    out = np.ones(max(0, n - ORDER + 1), bool)
-    for back in range(1, ORDER):
-        at = offsets[1:-1] - back
-        out[at[(at >= 0) & (at < len(out))]] = False
-    return out
+def summed(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once, with its total."""
+    _, first, which = np.unique(pair_key(left, right), return_index=True, return_inverse=True)
+    return left[first], right[first], np.bincount(which, n, len(first)).astype(np.int64)
 
 
-def count_grams(df: DataFrame, text: str = "text") -> np.ndarray:
-    """Counts of all n-grams of the texts."""
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """left, right and n: how often each word follows another in the first column."""
+    def rows(parts: list) -> pa.RecordBatch:
+        left, right, n = parts[0]
+        return pa.RecordBatch.from_arrays([pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(n)], ["left", "right", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS ** ORDER, np.int64)
+        powers, parts = rolling.Powers(), []
         for batch in batches:
             for _, data, offsets in rolling.pieces(batch.column(0)):
-                if len(data) >= ORDER:
-                    found, n = np.unique(grams(data)[inner(offsets, len(data))], return_counts=True)
-                    counts[found] += n
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
-
-    rows = df.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(SYMBOLS ** ORDER, np.int64)
-    out[rows.gram.to_numpy(np.int64)] = rows.n.to_numpy(np.int64)
-    return out.reshape((SYMBOLS,) * ORDER)
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of the last symbol of each n-gram after the others."""
-    levels = [counts]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(0))               # in how many contexts the shorter one occurs
-    lower = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for level in reversed(levels):
-        n1, n2, n3, n4 = (max(1, int((level == i).sum())) for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.9, 2.9])
-        off = np.minimum(discounts[np.minimum(level, 3)], level)
-        total = level.sum(-1, keepdims=True)
-        lower = np.where(total > 0, (level - off + off.sum(-1, keepdims=True) * lower) / np.maximum(total, 1), lower)
-    return np.log(np.maximum(lower, 1e-12)).astype(np.float32)
-
-
-def perplexities(df: DataFrame, table: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and the perplexity of each text."""
-    model = df.sparkSession.sparkContext.broadcast(table.ravel())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                left, right, owner = tokens(data, offsets, powers)
+                parts.append(summed(left, right, np.ones(len(owner))))
+                if sum(len(p[0]) for p in parts) > HELD:
+                    parts = [summed(*map(np.concatenate, zip(*parts, strict=True)))]
+                    if len(parts[0][0]) > HELD // 2:
+                        yield rows(parts)
+                        parts = []
+        if parts:
+            yield rows([summed(*map(np.concatenate, zip(*parts, strict=True)))])
+
+    return texts.mapInArrow(count, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
+
+
+def discount(counts: DataFrame, n: str) -> Column:
+    """What modified Kneser-Ney takes off a count ``n``, by how many counts are 1, 2, 3 and 4."""
+    found: Row = counts.agg(*(F.count_if(F.col(n) == i) for i in (1, 2, 3, 4))).first()
+    n1, n2, n3, n4 = (max(1, x) for x in found)
+    y = n1 / (n1 + 2 * n2)
+    one, two, more = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [0.95, 1.9, 2.9]).tolist()
+    return F.when(F.col(n) == 1, one).when(F.col(n) == 2, two).otherwise(more)
+
+
+def learn(texts: DataFrame) -> tuple[DataFrame, float]:
+    """The gains (gram, n, gain) of the texts' words and word pairs, and an unknown word's log probability."""
+    spark, folder = texts.sparkSession, work_dir(texts.sparkSession, "word-pairs")
+
+    def save(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    pairs = save(count_pairs(texts), "pairs")
+    off = discount(pairs, "n")
+    before = pairs.groupBy(F.col("left").alias("word")).agg(F.sum("n").alias("n"), (F.sum(off) / F.sum("n")).alias("rest"))
+    words = save(before.join(pairs.groupBy(F.col("right").alias("word")).agg(F.count("*").alias("kinds")), "word"), "words")
+    off_kinds = discount(words, "kinds")
+    size, kinds, spare = words.agg(F.count("*"), F.sum("kinds"), F.sum(off_kinds)).first()
+    unknown = spare / kinds / (size + 1) if size else 1.0
+    words = words.select("word", "n", "rest", ((F.col("kinds") - off_kinds) / F.lit(kinds or 1) + unknown).alias("p"))
+    left = words.select(F.col("word").alias("left"), F.col("n").alias("total"), "rest")
+    both = pairs.join(left, "left").join(words.select(F.col("word").alias("right"), "p"), "right")
+    lower = F.col("rest") * F.col("p")
+    gains = words.select(F.col("word").alias("gram"), "n", F.log(lower / unknown).alias("gain")).union(
+        both.select(pair_key_column("left", "right"), "n", F.log((F.col("n") - off) / F.col("total") / lower + 1)))
+    return save(gains, "gains"), float(np.log(unknown))
+
+
+def perplexities(df: DataFrame, gains: DataFrame, unknown: float, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """``key``, lang and the perplexity of each text under what :func:`learn` returned."""
+    total = (gains.agg(F.sum("n")).first()[0] or 0) / 2
+    often = gains.where(F.col("n") > total / SHARE).orderBy("gram").select("gram", "gain").toPandas()
+    known = df.sparkSession.sparkContext.broadcast((np.r_[often.gram.to_numpy(np.int64), np.iinfo(np.int64).max], np.r_[often.gain.to_numpy(float), 0.0]))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers, (grams, values) = rolling.Powers(), known.value
         for batch in batches:
-            out = [np.empty(0)]
-            for _, data, offsets in rolling.pieces(batch.column(1)):
-                logs = np.zeros(len(data) + 1)
-                if len(data) >= ORDER:
-                    np.cumsum(model.value[grams(data)] * inner(offsets, len(data)), out=logs[ORDER:])
-                n = np.diff(offsets) - ORDER + 1
-                mean = np.diff(logs[offsets]) / np.maximum(n, 1)
-                out.append(np.where(n > 0, np.exp(-mean), np.nan))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(out), from_pandas=True)], [key, "perplexity"])
-
-    return df.select(F.col(key).cast("long"), text).mapInArrow(score, f"{key} long, perplexity double")
+            ids = batch.column(0).to_numpy()
+            for first, data, offsets in rolling.pieces(batch.column(1)):
+                left, right, owner = tokens(data, offsets, powers)
+                of, n = ids[first: first + len(offsets) - 1], np.bincount(owner, minlength=len(offsets) - 1)
+                keys, owner = np.r_[right, pair_key(left, right)].view(np.int64), np.r_[owner, owner]
+                at = np.searchsorted(grams, keys)
+                here = grams[at] == keys
+                sums = np.bincount(owner[here], values[at[here]], len(of))
+                # a text's own row has a key that no n-gram has, so these rows spread evenly too
+                own = rolling.mixed(of.astype(np.uint64) ^ EDGE).view(np.int64)
+                rare, owner = keys[~here], owner[~here]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.r_[of, of[owner]]), pa.array(np.r_[own, rare]), pa.array(np.r_[n, np.zeros(len(rare), np.int64)]),
+                     pa.array(np.r_[sums, np.zeros(len(rare))]),
+                     pa.concat_arrays([batch.column(2).slice(first, len(of)).cast(pa.string()), pa.nulls(len(rare), pa.string())])],
+                    ["id", "gram", "words", "known", "lang"])
+
+    rows = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+            .mapInArrow(look_up, "id long, gram long, words long, known double, lang string"))
+    sums = (rows.join(gains.where(F.col("n") <= total / SHARE).select("gram", "gain"), "gram", "left").groupBy("id")
+            .agg(F.sum("words").alias("words"), F.sum(F.col("known") + F.coalesce("gain", F.lit(0.0))).alias("gain"), F.max("lang").alias("lang")))
+    return sums.select(F.col("id").alias(key), "lang", F.when(F.col("words") > 1, F.exp(-F.col("gain") / F.col("words") - unknown)).alias("perplexity"))
 
 
 def judge(df: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """``key``, perplexity, its language's limit and whether to keep the text.
+    """``key``, lang, perplexity, the language's limit and whether to keep the text.
 
     ``trusted`` has the keys of the trusted rows of ``df``.
     """
     spark = df.sparkSession
     trusted = trusted.select(key).distinct()
-    table = kneser_ney(count_grams(df.select(key, text).join(trusted, key, "left_semi"), text))
-    perplexities(df, table, key, text).write.parquet(path := f"{work_dir(spark, 'perplexity')}/scores")
-    scores = spark.read.parquet(path).join(df.select(F.col(key).cast("long").alias(key), F.col(lang).alias("lang")), key)
-    sure = scores.join(trusted, key, "left_semi")
+    for_limits = F.crc32(F.col(key).cast("string")) % 5 == 0
+    gains, unknown = learn(df.select(key, text).join(trusted.where(~for_limits), key, "left_semi").select(text))
+    perplexities(df, gains, unknown, key, text, lang).write.parquet(path := f"{work_dir(spark, 'perplexity')}/scores")
+    scores = spark.read.parquet(path)
+    sure = scores.join(trusted.where(for_limits), key, "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     by_lang = sure.groupBy("lang").agg(limit.alias("own_limit")).withColumnRenamed("lang", "of")
     return (scores.join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left").crossJoin(sure.agg(limit.alias("any_limit")))
