@@ -9,7 +9,8 @@ So perplexities come from one join of the texts' n-grams with the gains.
 
 N-grams that make up more than 1 / ``SHARE`` of the trusted text are fewer than
 ``SHARE`` for each order.  Tasks get those in a broadcast and add them up where
-the text is; only the rarer ones are shuffled.
+the text is.  A bitmap of fixed size tells them which others can't be in the
+trusted text and so gain nothing; only the rest is shuffled.
 
 A text is kept if its perplexity is not above what nearly all trusted texts of
 its language have.  Every fifth trusted text serves for these limits and is not
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import rolling
@@ -36,6 +37,8 @@ from tickerpulse.session import work_dir
 #: Share of a language's trusted documents that its limit lets pass.
 QUANTILE = 0.99
 SHARE = 1 << 19
+#: Bits that tell which n-grams may have a gain.
+SLOTS = 1 << 27
 #: Word pairs that a task adds up before it passes them on.
 HELD = 1 << 21
 #: Stands for the edge of a text.
@@ -65,7 +68,10 @@ def summed(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """left, right and n: how often each word follows another in the first column."""
+    """left, right and n: how often each word follows another in the first column.
+
+    With them come what follows ``left``: the total, and how many words once, twice and more often.
+    """
     def rows(parts: list) -> pa.RecordBatch:
         left, right, n = parts[0]
         return pa.RecordBatch.from_arrays([pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(n)], ["left", "right", "n"])
@@ -84,16 +90,22 @@ def count_pairs(texts: DataFrame) -> DataFrame:
         if parts:
             yield rows([summed(*map(np.concatenate, zip(*parts, strict=True)))])
 
-    return texts.mapInArrow(count, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
+    # one exchange by the word before serves the sums and the window
+    pairs = texts.mapInArrow(count, "left long, right long, n long").repartition("left").groupBy("left", "right").agg(F.sum("n").alias("n"))
+    after, n = Window.partitionBy("left"), F.col("n")
+    return pairs.select("left", "right", "n", F.sum("n").over(after).alias("total"), F.count_if(n == 1).over(after).alias("once"),
+                        F.count_if(n == 2).over(after).alias("twice"), F.count_if(n > 2).over(after).alias("more"))
 
 
-def discount(counts: DataFrame, n: str) -> Column:
-    """What modified Kneser-Ney takes off a count ``n``, by how many counts are 1, 2, 3 and 4."""
-    found: Row = counts.agg(*(F.count_if(F.col(n) == i) for i in (1, 2, 3, 4))).first()
-    n1, n2, n3, n4 = (max(1, x) for x in found)
+def discounts(counts: DataFrame, n: str) -> list[float]:
+    """What modified Kneser-Ney takes off counts of 1, 2 and more, by how many counts are 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = (max(1, x) for x in counts.agg(*(F.count_if(F.col(n) == i) for i in (1, 2, 3, 4))).first())
     y = n1 / (n1 + 2 * n2)
-    one, two, more = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [0.95, 1.9, 2.9]).tolist()
-    return F.when(F.col(n) == 1, one).when(F.col(n) == 2, two).otherwise(more)
+    return np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [0.95, 1.9, 2.9]).tolist()
+
+
+def taken_off(n: str, off: list[float]) -> Column:
+    return F.when(F.col(n) == 1, off[0]).when(F.col(n) == 2, off[1]).otherwise(off[2])
 
 
 def learn(texts: DataFrame) -> tuple[DataFrame, float]:
@@ -105,29 +117,47 @@ def learn(texts: DataFrame) -> tuple[DataFrame, float]:
         return spark.read.parquet(f"{folder}/{name}")
 
     pairs = save(count_pairs(texts), "pairs")
-    off = discount(pairs, "n")
-    before = pairs.groupBy(F.col("left").alias("word")).agg(F.sum("n").alias("n"), (F.sum(off) / F.sum("n")).alias("rest"))
+    off = discounts(pairs, "n")
+    rest = (F.col("once") * off[0] + F.col("twice") * off[1] + F.col("more") * off[2]) / F.col("total")
+    pairs = pairs.select("left", "right", "n", "total", rest.alias("rest"))
+    before = pairs.groupBy(F.col("left").alias("word")).agg(F.first("total").alias("n"), F.first("rest").alias("rest"))
     words = save(before.join(pairs.groupBy(F.col("right").alias("word")).agg(F.count("*").alias("kinds")), "word"), "words")
-    off_kinds = discount(words, "kinds")
-    size, kinds, spare = words.agg(F.count("*"), F.sum("kinds"), F.sum(off_kinds)).first()
+    off_kinds = taken_off("kinds", discounts(words, "kinds"))
+    size, kinds, total, spare = words.agg(F.count("*"), F.sum("kinds"), F.sum("n"), F.sum(off_kinds)).first()
     unknown = spare / kinds / (size + 1) if size else 1.0
     words = words.select("word", "n", "rest", ((F.col("kinds") - off_kinds) / F.lit(kinds or 1) + unknown).alias("p"))
-    left = words.select(F.col("word").alias("left"), F.col("n").alias("total"), "rest")
-    both = pairs.join(left, "left").join(words.select(F.col("word").alias("right"), "p"), "right")
+
+    # frequent words are fewer than SHARE; their pairs, most of all, stay where they are
+    often = F.col("n") > (total or 0) / SHARE
+    chance = words.select(F.col("word").alias("right"), "p", often.alias("often"))
+    found = pairs.join(F.broadcast(chance.where("often").drop("often")), "right", "left")
+    both = found.where("p IS NOT NULL").unionByName(found.where("p IS NULL").drop("p").join(chance.where("NOT often").drop("often"), "right"))
     lower = F.col("rest") * F.col("p")
     gains = words.select(F.col("word").alias("gram"), "n", F.log(lower / unknown).alias("gain")).union(
-        both.select(pair_key_column("left", "right"), "n", F.log((F.col("n") - off) / F.col("total") / lower + 1)))
+        both.select(pair_key_column("left", "right"), "n", F.log((F.col("n") - taken_off("n", off)) / F.col("total") / lower + 1)))
     return save(gains, "gains"), float(np.log(unknown))
 
 
+def slots_of(gains: DataFrame) -> np.ndarray:
+    """A bitmap of the n-grams' last bits, as bytes."""
+    slot = F.col("gram").bitwiseAND(F.lit(SLOTS - 1)) + 1
+    rows = (gains.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toPandas())
+    out = np.zeros((SLOTS >> 15, 1 << 12), np.uint8)
+    for part, bits in zip(rows.part, rows.bits, strict=True):
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
 def perplexities(df: DataFrame, gains: DataFrame, unknown: float, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """``key``, lang and the perplexity of each text under what :func:`learn` returned."""
     total = (gains.agg(F.sum("n")).first()[0] or 0) / 2
     often = gains.where(F.col("n") > total / SHARE).orderBy("gram").select("gram", "gain").toPandas()
-    known = df.sparkSession.sparkContext.broadcast((np.r_[often.gram.to_numpy(np.int64), np.iinfo(np.int64).max], np.r_[often.gain.to_numpy(float), 0.0]))
+    rarely = gains.where(F.col("n") <= total / SHARE).select("gram", "gain")
+    known = df.sparkSession.sparkContext.broadcast(
+        (np.r_[often.gram.to_numpy(np.int64), np.iinfo(np.int64).max], np.r_[often.gain.to_numpy(float), 0.0], slots_of(rarely)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, (grams, values) = rolling.Powers(), known.value
+        powers, (grams, values, slots) = rolling.Powers(), known.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, data, offsets in rolling.pieces(batch.column(1)):
@@ -139,7 +169,9 @@ def perplexities(df: DataFrame, gains: DataFrame, unknown: float, key: str = "do
                 sums = np.bincount(owner[here], values[at[here]], len(of))
                 # a text's own row has a key that no n-gram has, so these rows spread evenly too
                 own = rolling.mixed(of.astype(np.uint64) ^ EDGE).view(np.int64)
-                rare, owner = keys[~here], owner[~here]
+                slot = keys & (SLOTS - 1)
+                ship = ~here & (slots[slot >> 3] >> (slot & 7) & 1).astype(bool)
+                rare, owner = keys[ship], owner[ship]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.r_[of, of[owner]]), pa.array(np.r_[own, rare]), pa.array(np.r_[n, np.zeros(len(rare), np.int64)]),
                      pa.array(np.r_[sums, np.zeros(len(rare))]),
@@ -148,7 +180,7 @@ def perplexities(df: DataFrame, gains: DataFrame, unknown: float, key: str = "do
 
     rows = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
             .mapInArrow(look_up, "id long, gram long, words long, known double, lang string"))
-    sums = (rows.join(gains.where(F.col("n") <= total / SHARE).select("gram", "gain"), "gram", "left").groupBy("id")
+    sums = (rows.join(rarely, "gram", "left").groupBy("id")
             .agg(F.sum("words").alias("words"), F.sum(F.col("known") + F.coalesce("gain", F.lit(0.0))).alias("gain"), F.max("lang").alias("lang")))
     return sums.select(F.col("id").alias(key), "lang", F.when(F.col("words") > 1, F.exp(-F.col("gain") / F.col("words") - unknown)).alias("perplexity"))
 
