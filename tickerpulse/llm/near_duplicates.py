@@ -32,6 +32,9 @@ from tickerpulse.session import work_dir
 
 #: Hashed n-grams are counted in so many buckets to tell common ones from rare ones.
 BUCKETS = 1 << 22
+#: Bytes kept of each n-gram's fingerprint when whole sets are sent: two sets of
+#: a thousand n-grams then seem to share one more than they do once in a million times.
+WIDTH = 5
 #: Classes of a set's histogram.
 CLASSES = 64
 #: An n-gram's documents are compared with the first, then with the next ones up to this place, then all.
@@ -116,7 +119,7 @@ def whole_sets(df: DataFrame, words: int, listed: Listed) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = rolling.Powers()
         for batch in map(listed.only, batches):
-            sets = [s.tobytes() for s in sets_of(batch.column(1), words, powers)]
+            sets = [s.view(np.uint8).reshape(-1, 8)[:, 8 - WIDTH:].tobytes() for s in sets_of(batch.column(1), words, powers)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "grams"])
 
     return df.select("id", "text").mapInArrow(whole, "id long, grams binary")
@@ -139,9 +142,12 @@ def alike(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    both = np.sort(np.concatenate([a, b]), kind="stable")
+    """Of two whole sets, each as the bytes of its sorted n-grams."""
+    both = np.zeros(((len(a) + len(b)) // WIDTH, 8), np.uint8)
+    both[:, 8 - WIDTH:] = np.concatenate([a, b]).reshape(-1, WIDTH)
+    both = np.sort(both.view(np.uint64).ravel(), kind="stable")
     shared = int((both[1:] == both[:-1]).sum())
-    return shared / (len(a) + len(b) - shared)
+    return shared / (len(both) - shared)
 
 
 def compared(pairs: DataFrame, values: DataFrame, measure: Callable, kind: type, threshold: float) -> DataFrame:
@@ -227,7 +233,7 @@ def group_near_duplicates(df: DataFrame, words: int, threshold: float, key: str
         x = y if upto is None else y.where(F.col("turn") <= upto)
         pairs = meeting(x, y, (F.col("x_turn") < F.col("turn")) & (F.col("x_group") != F.col("group")), threshold)
         pairs = save(compared(pairs, shapes, alike, np.uint8, threshold))
-        links = compared(pairs, Listed(ends(pairs)).rows(sets), jaccard, np.uint64, threshold)
+        links = compared(pairs, Listed(ends(pairs)).rows(sets), jaccard, np.uint8, threshold)
         groups = connected(groups, save(links), save)
     component = (equal.join(groups.withColumnRenamed("id", "first"), "first", "left")
                  .select("n", "a", "b", F.coalesce("group", "first").alias("component")))
