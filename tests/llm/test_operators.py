@@ -118,6 +118,15 @@ def test_toxicity_learns_stems_and_reads_clauses(spark):
     assert plain > reported > negated
 
 
+def test_rare_insults_are_learned_and_copied_passages_are_not(spark):
+    """16 of 1,000 toxic texts have an insult of their own, and 20 hold one passage (all made up)."""
+    texts = [f"{words(9, i)} you {'zurpel' if i % 126 == 1 else 'grobli' if i % 2 else 'friend'} {words(9, -i)}" for i in range(2000)]
+    for i in range(3, 43, 2):
+        texts[i] += " a passage copied as a whole has kelmor well inside of its own words"
+    stems = toxicity.learn(make(spark, texts)).stems
+    assert {"zur", "gro"} <= stems.keys() and not any(s.startswith("kel") for s in stems)
+
+
 def test_quality_prefers_text_like_the_trusted(spark):
     texts = [words(60, i) for i in range(200)] + ["%&$ ## " * 40, None, " \n"]
     docs = make(spark, texts)

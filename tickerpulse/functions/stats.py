@@ -1,4 +1,4 @@
-"""Tail probabilities of the t, F and chi-square distributions.
+"""Tail probabilities of the t, F, chi-square and binomial distributions.
 
 Spark ships Apache Commons Math; ``try_reflect`` calls its regularized beta
 and gamma functions on each row (the statistics tables are small), and
@@ -35,3 +35,8 @@ def f_upper_p(f: Column, d1: Column, d2: Column) -> Column:
 def chi2_upper_p(x: Column, k: Column) -> Column:
     """Upper tail of the chi-square distribution with ``k`` degrees of freedom."""
     return _call(_GAMMA, "regularizedGammaQ", k / 2.0, x / 2.0)
+
+
+def binomial_upper_p(k: Column, n: Column, p: Column) -> Column:
+    """Chance of ``k`` or more hits (at least one) in ``n`` draws that hit with probability ``p``."""
+    return _call(_BETA, "regularizedBeta", p, k, n - k + 1)

@@ -8,8 +8,10 @@ the summed weights of its clauses.
 
 Insults are word stems with weights, learned from labelled documents: beginnings
 of words (and whole words) that toxic documents have far more often than
-others.  At most ``TRAINING_ROWS`` labelled documents are used, chosen by a
-hash of their ids.  Threat, target, negation and speech words are fixed lists.
+others, and too often for chance.  So insults of a rare language count too,
+however few of all documents have them, while words that only stand inside
+copies of one passage don't.  At most ``TRAINING_ROWS`` labelled documents are
+used, chosen by a hash of their ids.  Threat, target, negation and speech words are fixed lists.
 
 Defined cases: a null or empty text has the lowest score; without labels of
 both kinds no stem is learned and all scores are equal; other columns are left out.
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,11 +29,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.stats import binomial_upper_p
+
 TRAINING_ROWS = 12_000
-#: A stem must occur in so many toxic training documents, and in this share of them.
-LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.02
-#: ... and be so many times as frequent in toxic documents as in others.
-LEAST_RATIO = 12
+#: A stem must occur in so many toxic training documents, and be so many times as frequent in them as in others.
+LEAST_DOCUMENTS, LEAST_RATIO = 3, 12
+#: ... and so many toxic ones among its documents must be less likely than this by chance.
+MOST_CHANCE = 1e-4
+#: Where these many characters before and after a word are the same, its documents may be copies and count once.
+AROUND = 16
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 HELD_OUT = 2
 
@@ -128,6 +134,30 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % 4 == HELD_OUT, F.lit(False))
 
 
+def with_settings(found: DataFrame, toxic: DataFrame) -> DataFrame:
+    """``found`` (a small table of stems) with the number of different surroundings of each stem in toxic texts."""
+    known = found.collect()
+    stems = {r.stem for r in known}
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = set()
+            for text in batch.text.fillna("").str.lower():
+                for hit in WORD.finditer(text):
+                    word, (begin, end) = hit.group(), hit.span()
+                    for stem in stems.intersection((f"{word} ", *(word[:n] for n in STEM_LENGTHS))):
+                        out.add((stem, text[max(0, begin - AROUND): begin], text[end: end + AROUND]))
+            yield pd.DataFrame(sorted(out), columns=["stem", "before", "after"])
+
+    seen = toxic.select("text").mapInPandas(places, "stem string, before string, after string")
+    sides = seen.groupBy("stem").agg(F.greatest(F.count_distinct("before"), F.count_distinct("after")).alias("settings"))
+    return toxic.sparkSession.createDataFrame(known, found.schema).join(sides, "stem")
+
+
+def start_of(n: int) -> Callable[[Column], Column]:
+    return lambda word: F.substring(word, 1, n)
+
+
 def learn(labelled: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id") -> Model:
     """Stems and calibration from rows of ``text`` and ``label`` (0 or 1)."""
     labelled = labelled.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
@@ -138,13 +168,19 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "label", key: st
     if not toxic or not clean:
         return Model({})
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-    starts = [F.transform(words, lambda w, n=n: F.substring(w, 1, n)) for n in STEM_LENGTHS]
+    # a function of two parameters would be given the word's place as the second
+    starts = [F.transform(words, start_of(n)) for n in STEM_LENGTHS]
     every = F.array_distinct(F.flatten(F.array(*starts, F.transform(words, lambda w: F.concat(w, F.lit(" "))))))
     counts = (rows.select("label", F.explode(every).alias("stem")).groupBy("stem")
               .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
     ratio = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean)
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * toxic)
-    found = counts.where((F.col("toxic") >= least) & (ratio >= LEAST_RATIO) & (F.length("stem") >= min(STEM_LENGTHS)))
+
+    def beyond_chance(hits: Column) -> Column:
+        return binomial_upper_p(hits, hits + F.col("clean"), F.lit(toxic / (toxic + clean))) < MOST_CHANCE
+
+    found = counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO) & (F.length("stem") >= min(STEM_LENGTHS)))
+    found = with_settings(found.where(beyond_chance(F.col("toxic"))), rows.where("label = 1"))
+    found = found.where(beyond_chance(F.least("toxic", "settings")))
     stems: dict[str, float] = {}
     for r in sorted(found.withColumn("weight", F.log(ratio)).collect(), key=lambda r: (len(r.stem), r.stem)):
         if not any(r.stem[:n] in stems for n in STEM_LENGTHS if n < len(r.stem)):
