@@ -80,6 +80,11 @@ def test_tokens_are_those_of_tiktoken_and_decode(spark):
         assert digests[i].decoded_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
 
 
+def test_white_space_at_the_end_is_one_pre_token():
+    codec = bpe.Codec(bpe.serialised_model([*(bytes([b]) for b in range(256)), b"\n "]))
+    assert np.frombuffer(codec.encode("end.\n "), "<u4").tolist() == [*b"end.", 256]
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-5, 6, (300, 6)).tolist() + [[1, 1, 1, 1, 1, 1]] * 5

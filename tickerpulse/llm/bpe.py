@@ -82,7 +82,7 @@ class Codec:
     """Encodes text to token ids and back."""
 
     #: A white-space run that a cut at every space would tear apart.
-    WIDE_GAP = re.compile(r"\s \s")
+    WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
