@@ -65,6 +65,14 @@ def test_fingerprints_locate_edits():
     assert merkle.likeness(merkle.fingerprint(""), a) == 0
 
 
+def test_fingerprints_tell_where_sentences_end():
+    x, y = "x" * merkle.LEAF_CHARS, "y" * merkle.LEAF_CHARS
+    a, b = merkle.fingerprint(f"{x}{y}. z"), merkle.fingerprint(f"{x}. {y}z")
+    assert merkle.likeness(a, b) < 1
+    a, b = merkle.fingerprint(f"{x}{y}. {x}"), merkle.fingerprint(f"{x}. {y}{x}")
+    assert merkle.likeness(a, b) < 1
+
+
 def test_tokens_are_those_of_tiktoken_and_decode(spark):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

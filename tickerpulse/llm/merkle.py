@@ -6,7 +6,8 @@ Blank lines part sections, line ends part paragraphs, and sentences (cut at
     root ":" section ";" section ...    section:   paragraph "," paragraph ...
                                         paragraph: four characters a leaf
 
-so equal roots mean equal texts, equal parts of the string are equal
+A paragraph's node is the digest of its own bytes, as its leaves don't say where
+sentences ended.  So equal roots mean equal texts, equal parts of the string are equal
 subtrees, and the leaves that differ tell where a text was edited.
 
 Defined cases: a null text counts as empty; texts of any length are taken whole.
@@ -37,7 +38,7 @@ def fingerprint(text: str) -> str:
         for paragraph in section.split("\n"):
             leaves = [hashlib.blake2b(s.encode(), digest_size=15).digest() for s in _leaves(paragraph)]
             paragraphs.append("".join(base64.b64encode(d[:3]).decode() for d in leaves))
-            below.append(hashlib.blake2b(b"".join(leaves), digest_size=15).digest())
+            below.append(hashlib.blake2b(paragraph.encode(), digest_size=15).digest())
         sections.append(",".join(paragraphs))
         nodes.append(hashlib.blake2b(b"".join(below), digest_size=15).digest())
     root = hashlib.blake2b(b"".join(nodes) + str(len(text)).encode(), digest_size=16).hexdigest()
