@@ -106,6 +106,18 @@ def test_search_is_exact(spark):
         assert found[q] == scores[:7]
 
 
+def test_search_takes_large_components_and_refuses_larger_scores(spark):
+    def found(*vectors):
+        vectors = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+        usable = search.whole_components(vectors, scale=1)
+        return [(r.vec_id, r.score) for r in search.top_k(usable.where("id = 0"), usable, 1).collect()]
+
+    assert found([2.0, 1.0], [2e15, 1.0], [float("inf"), 1.0]) == [(1, 4 * 10**15 + 1)]
+    for large in (4e15, 1e300):
+        with pytest.raises(Exception, match="fit into a long"):
+            found([large, 1.0], [large, 1.0])
+
+
 def test_pattern_spans_equal_plain_expressions():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(4)

@@ -12,14 +12,15 @@ integers, so scores and ties are exact.
 
 Defined cases: vectors that are null or hold a null or non-finite component,
 or whose length differs from the query's, take no part; fewer than k
-candidates give them all; equal scores go to the smaller id.
+candidates give them all; equal scores go to the smaller id; a component or
+score that doesn't fit into a long is an error.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 24
@@ -32,9 +33,21 @@ STEP = 512
 def whole_components(df: DataFrame, scale: float = 64, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(id, components floor(scale * x) as long) of all usable vectors."""
     x = F.transform(vector, lambda v: v.cast("double"))
-    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < 1e15))
-    return (df.where(F.col(vector).isNotNull() & usable)
-            .select(F.col(key).alias("id"), F.transform(x, lambda v: F.floor(v * F.lit(float(scale)))).alias("v")))
+    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+
+    def whole(v: Column) -> Column:
+        v = v * F.lit(float(scale))
+        return F.when(F.abs(v) < 2.0**63, F.floor(v)).otherwise(F.raise_error(F.lit("a component doesn't fit into a long")).cast("long"))
+
+    return df.where(F.col(vector).isNotNull() & usable).select(F.col(key).alias("id"), F.transform(x, whole).alias("v"))
+
+
+def products(candidates: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products; an error if one doesn't fit into a long."""
+    out = candidates @ query
+    if out.dtype == np.int64 and (np.abs(candidates.astype(float) @ query.astype(float) - out) > 2.0**62).any():
+        raise OverflowError("a score doesn't fit into a long")
+    return out
 
 
 def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -69,7 +82,7 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
             while begin < len(turn) and not (len(top) == k and top[-1] > limit[turn[begin]]):
                 part = turn[begin: begin + step]
                 part = part[ids[part] != qid]
-                top_ids, top = np.r_[top_ids, ids[part]], np.r_[top, c[part] @ vector]
+                top_ids, top = np.r_[top_ids, ids[part]], np.r_[top, products(c[part], vector)]
                 best = np.lexsort((top_ids, -top))[:k]
                 top_ids, top = top_ids[best], top[best]
                 begin, step = begin + step, step * 2
