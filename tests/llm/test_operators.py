@@ -82,9 +82,11 @@ def test_tokens_are_those_of_tiktoken_and_decode(spark):
     rng = random.Random(1)
     texts = ODD + ["".join(rng.choices(" \n\tab'sé1. ", k=60)) for _ in range(300)] + ["it's  a   gap \n \n end "]
     rows = {r.doc_id: r for r in bpe.encode_texts(make(spark, texts), path).collect()}
+    decoded = {r.doc_id: r.text for r in bpe.decode_texts(bpe.encode_texts(make(spark, texts), path).drop("text"), path).collect()}
     digests = {r.doc_id: r for r in bpe.round_trip(make(spark, texts), path).collect()}
     for i, t in enumerate(texts):
         assert rows[i].token_ids == reference.encode_ordinary(t or "")
+        assert decoded[i] == (t or "")
         assert digests[i].decoded_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
 
 

@@ -146,6 +146,19 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", out: str = "
     return df.withColumn(out, encode(F.col(text)))
 
 
+def decode_texts(df: DataFrame, rank_file: str, ids: str = "token_ids", out: str = "text") -> DataFrame:
+    """``df`` with the text of the token ids in ``ids``; bytes that aren't UTF-8 become U+FFFD, and null stays null."""
+    model = broadcast_model(df.sparkSession, rank_file)
+
+    @F.pandas_udf("string")
+    def decode(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = codec_of(model)
+        for batch in rows:
+            yield batch.map(lambda x: None if x is None else codec.decode(np.asarray(x, "<u4").tobytes()).decode(errors="replace"))
+
+    return df.withColumn(out, decode(F.col(ids)))
+
+
 def round_trip(df: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Number and digest of each text's token ids, and the digest of the bytes decoded from them."""
     model = broadcast_model(df.sparkSession, rank_file)
