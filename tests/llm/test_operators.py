@@ -231,3 +231,9 @@ def test_groups_are_all_links_components(spark, length, threshold):
                 group = [new if g == old else g for g in group]
     rows = near_duplicates.group_near_duplicates(make(spark, texts), length, threshold).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_words_with_similar_fingerprints_are_not_shared(spark):
+    """The last words' fingerprints have the same 40 upper and 6 lower bits, so 9 of 11 words look like 10 of 10."""
+    docs = make(spark, [f"a b c d e f g h i {last}" for last in ("0c58672", "0aa9b69")]).coalesce(1)
+    assert {r.component_id for r in near_duplicates.group_near_duplicates(docs, 1, 0.9).collect()} == {0, 1}
