@@ -1,6 +1,5 @@
 import pytest
 
-from tickerpulse.operators.sentiment import StandInClassifier
 from tickerpulse.plans import corpus, refresh
 from tickerpulse.sources.store import Store
 from tickerpulse.sources.tables import Tables
@@ -53,7 +52,7 @@ def test_a_stopped_refresh_is_continued(spark, odd, tmp_path, monkeypatch, publi
 
 def test_counts_of_two_refreshes(spark, odd, tmp_path):
     def counts():
-        report = refresh.refresh_corpus_counts(spark, odd, str(tmp_path), factory=StandInClassifier)
+        report = refresh.refresh_corpus_counts(spark, odd, str(tmp_path))
         return {r.stage: r.row_count for r in report.collect()}
 
     first, second = counts(), counts()

@@ -1,55 +1,210 @@
 import datetime as dt
+import math
+import random
+import re
+from collections import Counter
+from functools import partial
 
+import numpy as np
 import pytest
 
+from tickerpulse.functions.text import mask_urls
 from tickerpulse.operators import scoring, sentiment
+from tickerpulse.plans import scoring as scoring_jobs
 from tickerpulse.sources import schemas
+from tickerpulse.sources.store import Store, open_store
+from tickerpulse.sources.tables import Tables
 
-LEXICON = [("good", 1.9), ("great", 3.1), ("bad", -2.5), ("terrible", -2.1), (":)", 2.0)]
+TEXTS = "id string, text_column string, text string"
 
 
 def texts(spark, rows):
-    return spark.createDataFrame([(f"t{i}", "body", t) for i, t in enumerate(rows)],
-                                 "id string, text_column string, text string")
-
-
-def test_lexicon_scorer_labels_and_rules(spark):
-    lex = spark.createDataFrame(LEXICON, schemas.LEXICON)
-    rows = ["good great", "bad terrible", "the of and", "", None, "not good", "very good",
-            "good but terrible", "GOOD day", "great!!!"]
-    got = {r.id: r for r in sentiment.lexicon_scores(texts(spark, rows), lex).collect()}
-    assert got["t0"].label == "positive" and got["t1"].label == "negative"
-    assert got["t2"].label == "neutral" and got["t2"].scores.neutral == 1.0
-    assert got["t3"].label == "neutral" and got["t3"].scores.positive == 0.0
-    assert got["t4"].scores is None and got["t4"].error == "no text"
-    assert got["t5"].scores.negative > 0 and got["t5"].scores.positive == 0.0
-    assert got["t6"].scores.positive > 0.5
-    assert got["t7"].scores.negative > got["t7"].scores.positive
-    for key, r in got.items():
-        if key not in ("t3", "t4"):
-            total = r.scores.negative + r.scores.neutral + r.scores.positive
-            assert total == pytest.approx(1.0, abs=0.002)
-
-
-def test_model_scorer_records_failures(spark):
-    df = texts(spark, ["short text http://x.y", " ".join(["w"] * 600), None])
-    got = {r.id: r for r in sentiment.model_scores(df, sentiment.StandInClassifier).collect()}
-    assert got["t0"].error is None and got["t0"].label in ("negative", "neutral", "positive")
-    assert sum(got["t0"].scores) == pytest.approx(1.0)
-    assert got["t1"].error is None and got["t1"].label is not None
-    assert got["t2"].error == "no text"
-
-
-def test_long_texts_are_scored_to_their_end(spark):
-    start = " ".join(["w"] * 1000)
-    df = texts(spark, [f"{start} {' '.join([end] * 1000)}" for end in ("a", "b", "c", "d")])
-    rows = sentiment.model_scores(df, sentiment.StandInClassifier).collect()
-    assert len({tuple(r.scores) for r in rows}) > 1 and all(r.label for r in rows)
-
-
-def test_a_lone_lexicon_emoji_counts(spark):
-    lex = spark.createDataFrame([("\U0001F680", 2.5)], "token string, valence double")
-    assert sentiment.lexicon_scores(texts(spark, ["\U0001F680"]), lex).first().label == "positive"
+    return spark.createDataFrame([(f"t{i}", "body", t) for i, t in enumerate(rows)], TEXTS)
+
+
+def plain_lexicon(text, lexicon, modifiers):
+    """Shares and label of one text, step by step."""
+    if text is None:
+        return None, None, None, None
+    words = []
+    for word in re.split("[ \t\n\r]+", text):
+        if word.lower() not in lexicon:
+            word = re.sub(r"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$", "", word)
+            if word.lower() not in lexicon and len(word) < 2:
+                continue
+        words.append(word)
+    low = [w.lower() for w in words]
+    mass = {"negative": 0.0, "neutral": 0.0, "positive": 0.0}
+    for i, word in enumerate(low):
+        v = lexicon.get(word, 0)
+        if v != 0:
+            if words[i].isupper() and not all(w.isupper() for w in words):
+                v += math.copysign(0.733, v)
+            for back, fading in ((1, 1), (2, 0.95), (3, 0.9)):
+                before = low[i - back] if i >= back else None
+                if before in modifiers and before not in lexicon:
+                    kind, amount = modifiers[before]
+                    v = v * amount if kind == "negate" else v - amount * fading if v < 0 else v + amount * fading
+            if "but" in low:
+                v *= 0.5 if i < low.index("but") else 1.5 if i > low.index("but") else 1
+        mass["positive" if v > 0 else "negative" if v < 0 else "neutral"] += abs(v) + 1
+    if mass["positive"] != mass["negative"]:
+        mass[max("positive", "negative", key=mass.get)] += 0.292 * min(text.count("!"), 4)
+    total = sum(mass.values()) if words else 0
+    shares = {k: m / total if total else 0.0 for k, m in mass.items()}
+    best = sorted(shares, key=shares.get)
+    return *shares.values(), best[2] if shares[best[2]] - shares[best[1]] > 1e-6 else "neutral"
+
+
+def test_lexicon_labels_equal_the_plain_rules(spark, odd):
+    t = Tables(spark, odd)
+    lexicon = {r.token: r.valence for r in t.lexicon.collect()}
+    modifiers = {r.token: (r.kind, r.amount) for r in t.modifiers.collect()}
+    stored = scoring_jobs.stored_texts(t).collect()
+    # made-up texts of words that the rules treat in their own way
+    r = random.Random(6)
+    words = [*lexicon, *modifiers, *modifiers, "but", "But", "x", "the", "!!", "(fine)", "\N{ROCKET}", "\xa0", "A1", ""]
+    made_up = [r.choice([" ", "\t", "  ", "\n"]).join(r.choice([str, str.upper, str.title, "{}!".format, "({})".format])(w)
+                                                     for w in r.choices(words, k=r.randint(0, 12))) for _ in range(3000)]
+    made_up += [None, "", "!", " ".join(["GOOD", *modifiers]).upper(), "word " * 50_000 + next(iter(lexicon))]
+    assert (len(stored), modifiers.keys() & lexicon.keys()) != (0, set())
+    got = scoring_jobs.lexicon_sentiment_reference(spark, odd).collect()
+    scored = sentiment.lexicon_scores(texts(spark, made_up), t.lexicon, t.modifiers)
+    got += scored.select("id", "text_column", "scores.*", "label").collect()
+    wanted = {(r.id, r.text_column): plain_lexicon(r.text, lexicon, modifiers) for r in stored}
+    wanted |= {(f"t{i}", "body"): plain_lexicon(text, lexicon, modifiers) for i, text in enumerate(made_up)}
+    assert len(got) == len(wanted) and len({w[3] for w in wanted.values()}) == 4
+    for row in got:
+        *shares, label = wanted[row.id, row.text_column]
+        assert row.label == label and (shares[0] is None or tuple(row)[2:5] == pytest.approx(shares)), row
+
+
+def test_no_text_is_shuffled(spark, odd):
+    for df in (scoring_jobs.lexicon_sentiment(spark, odd), scoring_jobs.model_sentiment(spark, odd)):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def plain_classes(text, pieces, tensors):
+    """Class shares of one text by the model's formulas, one piece at a time; None if it is too long."""
+    numbers = [pieces["<s>"]]
+    for word in text.lower().replace("\t", " ").replace("\n", " ").replace("\r", " ").split(" "):
+        cut, rest, mark = [], word, ""
+        while rest:
+            size = next((n for n in range(len(rest), 0, -1) if mark + rest[:n] in pieces), None)
+            if size is None:
+                cut, rest = [pieces["<unk>"]], ""
+            else:
+                cut, rest, mark = [*cut, pieces[mark + rest[:size]]], rest[size:], "##"
+        numbers += cut
+    numbers.append(pieces["</s>"])
+    if len(numbers) > 512:
+        return None
+    w = {k: np.array(v) for k, v in tensors.items()}
+    x = [w["embedding"][n] for n in numbers]
+    ys = []
+    for i in range(len(x)):
+        js = [j for j in range(i, i - 4, -1) if j >= 0]
+        a = np.exp([(w["query"] @ x[i]) @ (w["key"] @ x[j]) / 4 + w["distance"][0][i - j] for j in js])
+        h = x[i] + sum(s * (w["value"] @ x[j]) for s, j in zip(a / a.sum(), js, strict=True))
+        ys.append(h + w["outer"] @ np.maximum(0, w["inner"] @ h + w["inner_bias"][0]))
+    out = np.exp(w["classes"] @ np.mean(ys, 0) + w["classes_bias"][0])
+    return out / out.sum()
+
+
+def test_model_labels_equal_the_plain_formulas(spark, odd):
+    t = Tables(spark, odd)
+    pieces = {r.piece: r.piece_id for r in t.model_tokens.collect()}
+    tensors = {}
+    for r in t.model_weights.sort("row_no").collect():
+        tensors.setdefault(r.tensor, []).append(r.weights)
+    made_up = [None, "", "see http://x.y now", "word " * 511, "the " * 510, "\N{ROCKET}", "X\tY\nZ"]
+    stored = scoring_jobs.stored_texts(t).sort("id").limit(400).unionByName(texts(spark, made_up))
+    got = {(r.id, r.text_column): r for r in sentiment.model_scores(stored, scoring_jobs.model_of(t)).collect()}
+    masked = stored.select("id", "text_column", mask_urls("text").alias("text")).collect()
+    for id, column, text in masked:
+        row = got[id, column]
+        wanted = None if text is None else plain_classes(text, pieces, tensors)
+        if wanted is None:
+            assert row.scores is None and row.label is None and row.error
+        else:
+            assert tuple(row.scores) == pytest.approx(tuple(wanted)) and row.error is None
+            assert row.label == ("negative", "neutral", "positive")[int(np.argmax(wanted))]
+
+
+class Recorder:
+    """Calls every text positive, notes the texts it gets in a file, and fails where one is in the batch."""
+
+    labels = ("positive", "neutral", "negative")
+
+    def __init__(self, path):
+        self.path = path
+
+    def predict(self, given):
+        with open(self.path, "a") as notes:
+            notes.writelines(f"{t}\n" for t in given)
+        if "fail" in given:
+            raise RuntimeError("no luck")
+        return np.array([[2.0, 1.0, 0.0]] * len(given))
+
+
+def test_a_repeated_text_reaches_the_model_once_and_failures_stay_alone(spark, tmp_path):
+    df = texts(spark, ["[removed]"] * 50 + ["fine", None]).coalesce(1)
+    got = sentiment.model_scores(df, partial(Recorder, str(tmp_path / "a"))).collect()
+    assert sorted((tmp_path / "a").read_text().split()) == ["[removed]", "fine"]
+    assert {r.label for r in got} == {"positive", None}
+    got = sentiment.model_scores(texts(spark, ["fine", "fail"]).coalesce(1), partial(Recorder, str(tmp_path / "b"))).collect()
+    assert [(r.label, r.error) for r in got] == [("positive", None), (None, "no luck")]
+
+
+def test_stopped_scoring_continues_with_the_next_slice(spark, odd, tmp_path, monkeypatch):
+    notes, folder, keep = tmp_path / "notes", str(tmp_path / "store"), Store.keep
+    stored = Tables(spark, odd).posts
+    backlog = stored.where("vader_score_title IS NULL")
+
+    def stop(self, name, build):
+        if name == "posts_slice_2":
+            raise InterruptedError
+        return keep(self, name, build)
+
+    def run():
+        return scoring_jobs.score_posts(spark, odd, folder, partial(Recorder, str(notes)), slice_posts=backlog.count() // 4 + 1)
+
+    monkeypatch.setattr(Store, "keep", stop)
+    with pytest.raises(InterruptedError):
+        run()
+    before = notes.stat().st_size
+    assert before > 0
+    monkeypatch.setattr(Store, "keep", keep)
+    got = {r.id: r for r in run().collect()}
+    assert notes.stat().st_size > before
+    times = Counter(text for r in backlog.collect() for text in (r.title, r.post_text) if text)
+    lines = Counter(notes.read_text().splitlines())
+    once = [text for text, n in times.items() if n == 1 and "http" not in text and text.splitlines() == [text]]
+    assert len(once) > 10 and all(lines[text] == 1 for text in once)
+    for old in stored.collect():
+        new = got.pop(old.id)
+        if old.vader_score_title is not None or old.title is None:
+            assert new == old
+        else:
+            assert new.roberta_score_title == "positive" and new.vader_score_title and new.title == old.title
+            assert (new.roberta_score_post_text == "positive") == (old.post_text is not None or old.roberta_score_post_text == "positive")
+    assert not got
+
+
+def test_every_comment_is_scored_anew(spark, odd, tmp_path):
+    got = scoring_jobs.score_comments(spark, odd, str(tmp_path)).collect()
+    old = {r.id: r for r in Tables(spark, odd).comments.collect()}
+    assert len(got) == len(old)
+    assert all((r.parent_id, r.body) == (old[r.id].parent_id, old[r.id].body) for r in got)
+    assert sum(r.vader_score_body != old[r.id].vader_score_body for r in got) > 0
+
+
+def test_merged_scores_are_a_new_version(spark, odd, tmp_path):
+    first = scoring_jobs.upsert_post_scores(spark, odd, str(tmp_path)).collect()
+    scoring_jobs.upsert_comment_scores(spark, odd, str(tmp_path))
+    store = open_store(spark, odd, str(tmp_path))
+    assert store.published == 2 and sorted(map(str, store.read("posts").collect())) == sorted(map(str, first))
+    assert sorted(map(str, scoring_jobs.upsert_post_scores(spark, odd, str(tmp_path)).collect())) == sorted(map(str, first))
 
 
 def result(i, col, model, scores, when, error=None):

@@ -21,18 +21,13 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators import ingest, scoring, tagging
 from tickerpulse.plans.corpus import COLLECT_END, COLLECT_START
-from tickerpulse.plans.scoring import scored_comments, scored_posts
-from tickerpulse.session import work_dir
-from tickerpulse.sources.store import Store
+from tickerpulse.plans.scoring import keep_scored_comments, keep_scored_posts, scorers_of
+from tickerpulse.sources.store import Store, open_store
 from tickerpulse.sources.tables import Tables
 
 STAGES = ("collect_posts", "collect_comments", "tag_posts", "tag_comments", "score_posts", "score_comments")
 
 
-def open_store(spark: SparkSession, base_dir: str, store_dir: str | None) -> Store:
-    return Store(spark, store_dir or work_dir(spark, "store"), Tables(spark, base_dir))
-
-
 def collect_and_tag(store: Store, feed: Tables, forum: str = ingest.DEFAULT_FORUM,
                     start=COLLECT_START, end=COLLECT_END) -> tuple[DataFrame, DataFrame]:
     """Posts and comments grown by what the feeds add; both bridges rebuilt, invalid rows set aside."""
@@ -49,14 +44,15 @@ def collect_and_tag(store: Store, feed: Tables, forum: str = ingest.DEFAULT_FORU
     return posts, comments
 
 
-def score_and_publish(spark: SparkSession, base_dir: str, store: Store, factory: Callable[[], object]) -> DataFrame:
+def score_and_publish(spark: SparkSession, base_dir: str, store: Store, factory: Callable[[], object] | None = None) -> DataFrame:
     """One refresh with both scorers; returns the rows that each stage handled."""
     feed = Tables(spark, base_dir)
     posts, comments = collect_and_tag(store, feed)
     handled = [store.made(name) for name in ("new_posts", "new_comments", "posts_stocks_xref", "comments_stocks_xref")]
     handled += [ingest.unscored_posts(posts), comments]
-    store.keep("posts", lambda: scored_posts(posts, feed.lexicon, factory))
-    store.keep("comments", lambda: scored_comments(comments, feed.lexicon, factory))
+    scorers = scorers_of(feed, factory)
+    keep_scored_posts(store, posts, scorers)
+    keep_scored_comments(store, comments, scorers)
     store.publish()
     counts = [(i, stage, rows.count()) for i, (stage, rows) in enumerate(zip(STAGES, handled, strict=True), 1)]
     return spark.createDataFrame(counts, "stage_no int, stage string, row_count long")
@@ -88,15 +84,15 @@ def publish_refresh(spark: SparkSession, base_dir: str, store_dir: str | None =
     return texts_with_tags(store)
 
 
-def refresh_corpus(spark: SparkSession, base_dir: str, store_dir: str | None = None, *,
-                   factory: Callable[[], object]) -> DataFrame:
+def refresh_corpus(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                   factory: Callable[[], object] | None = None) -> DataFrame:
     """Refresh the store with both scorers; returns its posts and comments."""
     store = open_store(spark, base_dir, store_dir)
     score_and_publish(spark, base_dir, store, factory)
     return texts_with_tags(store)
 
 
-def refresh_corpus_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None, *,
-                          factory: Callable[[], object]) -> DataFrame:
+def refresh_corpus_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                          factory: Callable[[], object] | None = None) -> DataFrame:
     """Refresh the store with both scorers; returns how many rows each stage handled."""
     return score_and_publish(spark, base_dir, open_store(spark, base_dir, store_dir), factory)

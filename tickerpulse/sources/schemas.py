@@ -47,6 +47,10 @@ COMMENTS = _fields(
 STOCKS = _fields(("symbol", STRING), ("name", STRING))
 COHORTS = _fields(("symbol", STRING), ("cohort", STRING))
 LEXICON = _fields(("token", STRING), ("valence", T.DoubleType()))
+MODIFIERS = _fields(("token", STRING), ("kind", STRING), ("amount", T.DoubleType()))
+MODEL_TOKENS = _fields(("piece", STRING), ("piece_id", T.LongType()))
+MODEL_WEIGHTS = _fields(("weight_id", T.LongType()), ("tensor", STRING), ("row_no", T.LongType()),
+                        ("weights", T.ArrayType(T.DoubleType())))
 XREF = _fields(("id", STRING), ("symbol", STRING))
 
 DAILY_BARS = _fields(
@@ -111,6 +115,9 @@ TABLES = {
     "stocks": STOCKS,
     "cohorts": COHORTS,
     "lexicon": LEXICON,
+    "modifiers": MODIFIERS,
+    "model_tokens": MODEL_TOKENS,
+    "model_weights": MODEL_WEIGHTS,
     "posts_stocks_xref": XREF,
     "comments_stocks_xref": XREF,
     "daily_bars": DAILY_BARS,

@@ -1,8 +1,9 @@
 """A store of tables that is replaced as a whole.
 
 Every table is written to a new folder, and a small log in the store's folder
-records which folder holds which table of which version.  Readers see the
-newest published version, so they never see tables of two versions together.
+records which folder holds which table of which version.  A version has the
+tables that changed; the others are as in the version before.  Readers see what
+was published last, never a part of the version in the making.
 A table counts as written once the log has it: a run that was stopped
 continues its version with the tables that are missing, and what it left half
 written is never read.  One run at a time may write to a store.
@@ -16,6 +17,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.session import work_dir
 from tickerpulse.sources import schemas
 from tickerpulse.sources.sinks import append_rows, table_exists
 from tickerpulse.sources.tables import Tables
@@ -41,20 +43,21 @@ class Store:
         row = self.spark.createDataFrame([(self.published + 1, name, path)], LOG)
         append_rows(row.coalesce(1), f"{self.folder}/log")
 
-    def _path(self, version: int, name: str) -> str | None:
-        found = self._log().where((F.col("version") == version) & (F.col("name") == name))
-        return found.agg(F.max("path")).first()[0]
+    def _path(self, first: int, last: int, name: str) -> str | None:
+        """Where the newest of these versions that has the table has it."""
+        found = self._log().where(F.col("version").between(first, last) & (F.col("name") == name))
+        return found.agg(F.max_by("path", "version")).first()[0]
 
     def read(self, name: str) -> DataFrame:
-        """A table of the published version, with its declared columns."""
-        path = self._path(self.published, name)
+        """A table as published last, with its declared columns."""
+        path = self._path(1, self.published, name)
         if path is None:
             return getattr(self.first, name)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table of the version in the making; built only if no earlier run finished it."""
-        if self._path(self.published + 1, name) is None:
+        if self._path(self.published + 1, self.published + 1, name) is None:
             path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}.parquet"
             build().write.parquet(path)
             self._record(name, path)
@@ -62,9 +65,14 @@ class Store:
 
     def made(self, name: str) -> DataFrame:
         """A finished table of the version in the making."""
-        return self.spark.read.parquet(self._path(self.published + 1, name))
+        return self.spark.read.parquet(self._path(self.published + 1, self.published + 1, name))
 
     def publish(self) -> None:
         """Make the version in the making the one that readers see."""
         self._record(PUBLISHED, None)
         self.published += 1
+
+
+def open_store(spark: SparkSession, base_dir: str, store_dir: str | None) -> Store:
+    """The store in ``store_dir``, or a new one under the shared folder; it starts from the tables in ``base_dir``."""
+    return Store(spark, store_dir or work_dir(spark, "store"), Tables(spark, base_dir))
