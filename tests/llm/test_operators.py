@@ -145,6 +145,14 @@ def test_toxicity_learns_stems_and_reads_clauses(spark):
     assert plain > reported > negated
 
 
+def test_threats_and_contractions():
+    model = toxicity.Model({"idiot": 2.0})
+    before, after, none = (model.clause(c) for c in ("i will kill you", "you kill", "kill the lights"))
+    assert before > 0 and after > 0 and none == 0
+    plain, *negated = (model.clause(f"you {c} an idiot") for c in ("are", "aren't", "aren’t", "are not"))
+    assert plain > negated[0] == negated[1] == negated[2] > 0
+
+
 def test_rare_insults_are_learned_and_copied_passages_are_not(spark):
     """16 of 1,000 toxic texts have an insult of their own, and 20 hold one passage (all made up)."""
     texts = [f"{words(9, i)} you {'zurpel' if i % 126 == 1 else 'grobli' if i % 2 else 'friend'} {words(9, -i)}" for i in range(2000)]

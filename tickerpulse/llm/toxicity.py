@@ -50,7 +50,7 @@ WORDS = {
 
 #: Of each transducer: {(state, word class): (next state, factor)}; other pairs keep the state at factor 1.
 TARGETS = {("", "target"): ("aimed", 1.0), ("aimed", "insult"): ("aimed", 1.3), ("aimed", "threat"): ("aimed", 1.3),
-           ("", "threat"): ("threatened", 0.0), ("threatened", "target"): ("aimed", 1.0)}
+           ("", "threat"): ("threatened", 1.0), ("threatened", "target"): ("aimed", 1.0)}
 NEGATIONS = {("", "negation"): ("negated", 1.0), ("negated", "insult"): ("", 0.4), ("negated", "threat"): ("", 0.2)}
 REPORTS = {("", "speech"): ("reported", 1.0), ("reported", "insult"): ("reported", 0.6), ("reported", "threat"): ("reported", 0.5)}
 THREAT_WEIGHT = 2.0
@@ -74,6 +74,8 @@ def compose(*transducers: dict) -> dict:
 GRAMMAR = compose(TARGETS, NEGATIONS, REPORTS)
 CLASS_OF = {w: kind for kind, words in WORDS.items() for w in words}
 WORD = re.compile(r"[^\W\d_]+")
+#: In a clause, contracted negations such as "isn't" are one word.
+CLAUSE_WORD = re.compile(r"[^\W\d_]+?n['’]t(?![^\W\d_])|[^\W\d_]+")
 CLAUSE = re.compile(r"[^.!?;:\n]+")
 
 
@@ -96,13 +98,19 @@ class Model:
         return max(found)
 
     def clause(self, clause: str) -> float:
-        state, total = ("", "", ""), 0.0
-        for word in WORD.findall(clause):
+        """Summed weight of the insults and threats; a threat counts once it has a target, before or after it."""
+        state, total, waiting = ("", "", ""), 0.0, 0.0
+        for word in CLAUSE_WORD.findall(clause):
             weight = self.weight(word)
-            kind = "insult" if weight else CLASS_OF.get(word)
+            kind = "insult" if weight else CLASS_OF.get(word, "negation" if word[-2:-1] in ("'", "’") else None)
             if kind:
                 state, factor = GRAMMAR[state, kind]
-                total += factor * (weight or (THREAT_WEIGHT if kind == "threat" else 0.0))
+                if kind == "threat" and state[0] == "threatened":
+                    waiting += factor * THREAT_WEIGHT
+                else:
+                    total += factor * (weight or (THREAT_WEIGHT if kind == "threat" else 0.0))
+                if state[0] == "aimed":
+                    total, waiting = total + waiting, 0.0
         return total
 
     def raw(self, text: str, find) -> float:
