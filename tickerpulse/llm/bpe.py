@@ -21,10 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerpulse.worker import kept
 
@@ -32,8 +34,10 @@ from tickerpulse.worker import kept
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes that stand for themselves; the others take the characters from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-#: Encoded words that a worker remembers at most.
-REMEMBERED = 800_000
+#: Bytes that the encoded words may take that a worker remembers, and those that one takes beside its own.
+REMEMBERED, ENTRY = 60_000_000, 190
+#: Texts that are encoded and decoded before they are passed on.
+TOGETHER = 500
 
 
 def byte_characters() -> dict[int, str]:
@@ -93,6 +97,7 @@ class Codec:
         self.token_bytes = [bytes(back[c] for c in self.pieces.id_to_piece(i))
                             for i in range(self.pieces.get_piece_size() - 1)]
         self.words: dict[str, bytes] = {}
+        self.room = REMEMBERED
 
     def _encode(self, text: str) -> bytes:
         """Ids of all pre-tokens as little-endian 32-bit integers."""
@@ -113,8 +118,9 @@ class Codec:
             ids = words.get(word)
             if ids is None:
                 ids = self._encode(f" {word}")
-                if len(words) < REMEMBERED and len(word) < 64:
+                if self.room > 0 and len(word) < 64:
                     words[word] = ids
+                    self.room -= ENTRY + len(word) + len(ids)
             out.append(ids)
         return b"".join(out)
 
@@ -159,6 +165,30 @@ def decode_texts(df: DataFrame, rank_file: str, ids: str = "token_ids", out: str
     return df.withColumn(out, decode(F.col(ids)))
 
 
+def encode_and_decode(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+    """``df`` with the token ids of ``text``, and ``text`` as decoded from them; a null text has no ids and is empty after it.
+
+    One pass does both, a few rows at a time, so a task needs one worker with one vocabulary and little room beside it.
+    """
+    model = broadcast_model(df.sparkSession, rank_file)
+    others = [field for field in df.schema.fields if field.name not in (text, ids)]
+    names = [*(field.name for field in others), text, ids]
+
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(model)
+        for batch in batches:
+            for begin in range(0, len(batch), TOGETHER):
+                some = batch.slice(begin, TOGETHER)
+                found = [codec.encode(t or "") for t in some.column(text).to_pylist()]
+                ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
+                decoded = pa.array([codec.decode(x).decode(errors="replace") for x in found], pa.string())
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+                yield pa.RecordBatch.from_arrays([*(some.column(field.name) for field in others), decoded, tokens], names)
+
+    schema = T.StructType([*others, T.StructField(text, T.StringType()), T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    return df.mapInArrow(recode, schema)
+
+
 def round_trip(df: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Number and digest of each text's token ids, and the digest of the bytes decoded from them."""
     model = broadcast_model(df.sparkSession, rank_file)
