@@ -2,8 +2,9 @@
 
 Toxic documents go, one document of each group of near duplicates stays,
 personal data is masked, sources are mixed to their weights, and the texts
-become token ids, with the text decoded from them.  Each stage is written as Parquet and read again, so a lost
-executor or a stopped run costs one stage at most.
+become token ids, with the text decoded from them.  Each stage is written as
+Parquet and read again, so a lost executor or a stopped run costs one stage at
+most.
 """
 
 from __future__ import annotations
@@ -49,8 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokens = bpe.encode_texts(docs, rank_file).select("doc_id", "lang", "source", "token_ids")
-    return bpe.decode_texts(tokens, rank_file)
+    return bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), rank_file)
 
 
 STAGES = [
