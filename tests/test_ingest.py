@@ -1,10 +1,9 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tickerpulse.operators import ingest
 from tickerpulse.plans import corpus
 from tickerpulse.sources import schemas
+from tickerpulse.sources.store import open_store
 
 RAW_COMMENT_COLS = "id string, link_id string, parent_id string, author string, body string, " \
                    "created_utc long, retrieved_utc long"
@@ -48,10 +47,6 @@ def test_backlog_ignores_null_parents(spark):
     assert [r.id for r in ingest.posts_missing_comments(posts, comments).collect()] == ["p1"]
 
 
-def store_posts(spark, rows):
-    return spark.createDataFrame(rows, schemas.POSTS)
-
-
 def test_collect_posts_twice_appends_nothing_new(spark, tmp_path):
     # Invented feed rows: a re-crawl with more comments, another forum, a late duplicate.
     feed = spark.createDataFrame([
@@ -62,20 +57,29 @@ def test_collect_posts_twice_appends_nothing_new(spark, tmp_path):
         ("t3_abcdef", "u4", "t4", "x", 0, 1609459300, 1609459400, "stockpit"),
         ("old", "u5", "t5", "x", 0, 1609459300, 1609459400, "stockpit"),
     ], schemas.RAW_POSTS)
-    feed_dir, store_dir = str(tmp_path / "feed"), str(tmp_path / "store")
-    feed.write.parquet(f"{feed_dir}/raw_posts.parquet")
-    stored = store_posts(spark, [("old", "t", "b", "u", 0, dt.datetime(2020, 12, 30), None, None, None, None)])
-    stored.withColumn("created_date", F.to_date("created_at")).write.partitionBy("created_date") \
-        .parquet(f"{store_dir}/posts.parquet")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert corpus.run_collect_posts(spark, feed_dir, store_dir) == 2
-    assert corpus.run_collect_posts(spark, feed_dir, store_dir) == 0
-    posts = {r.id: r for r in corpus.read_store(spark, store_dir, "posts").collect()}
-    assert set(posts) == {"old", "a1", "a2"}
+    base, store = str(tmp_path / "base"), str(tmp_path / "store")
+    feed.write.parquet(f"{base}/raw_posts.parquet")
+    spark.createDataFrame([("old", "t", "b", "u", 0, dt.datetime(2020, 12, 30), None, None, None, None)], schemas.POSTS) \
+        .write.parquet(f"{base}/posts.parquet")
+    posts = {r.id: r for r in corpus.collect_posts(spark, base, store_dir=store).collect()}
+    assert corpus.collect_posts(spark, base, store_dir=store).count() == 0
+    assert set(posts) == {"a1", "a2"} and posts["a2"].author is None
     assert posts["a1"].num_comments == 1 and posts["a1"].title == " Title\t"
-    assert posts["a2"].author is None
-    quarantined = spark.read.parquet(f"{store_dir}/quarantine_raw_posts.parquet").collect()
-    assert [(r.id, r.reason) for r in quarantined] == [("t3_abcdef", "bad_id")]
+    appended = spark.read.parquet(f"{store}/posts.parquet")
+    assert {(r.id, r.created_date) for r in appended.collect()} == {("a1", dt.date(2021, 1, 1)), ("a2", dt.date(2021, 1, 1))}
+    quarantined = spark.read.parquet(f"{store}/quarantine_raw_posts").collect()
+    assert {(r.id, r.reason) for r in quarantined} == {("t3_abcdef", "bad_id")}
+
+
+def test_collected_comments_and_bridges_are_stored(spark, odd, tmp_path):
+    new = corpus.collect_comments(spark, odd, str(tmp_path / "a"))
+    stored = spark.read.schema(schemas.COMMENTS).parquet(str(tmp_path / "a" / "comments.parquet"))
+    assert new.count() == stored.count() > 0 and new.exceptAll(stored).count() == 0
+    assert corpus.collect_comments(spark, odd, str(tmp_path / "a")).count() == 0
+    tags = corpus.tag_post_symbols(spark, odd, str(tmp_path / "b"))
+    corpus.tag_comment_symbols(spark, odd, str(tmp_path / "b"))
+    store = open_store(spark, odd, str(tmp_path / "b"))
+    assert store.published == 2 and store.read("posts_stocks_xref").exceptAll(tags).count() == 0
 
 
 def test_the_first_fetched_row_under_a_post_in_need_is_collected(spark):

@@ -1,31 +1,58 @@
 """Building the corpus: collecting posts and comments, tagging, integrity checks.
 
-The query functions return the rows a step would add or report, reading
-the tables under ``base_dir``.  The ``run_*`` jobs perform the step against
-a store folder: they quarantine rejected feed rows, append new rows (posts
-partitioned by creation day) and can be re-run after a stop without adding
-a row twice.
+Feeds and stored tables are read from ``base_dir``.  Jobs that add or replace
+rows write to ``store_dir`` (a new folder under the shared one if left out) and
+return what they wrote.  Called again with the same folder, after a stop or with
+the same feed, a collector adds only what is in neither place yet.
 """
 
 from __future__ import annotations
 
+import uuid
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerpulse.functions.time import utc_date
 from tickerpulse.operators import constraints, ingest, tagging
-from tickerpulse.sources import schemas, sinks
-from tickerpulse.sources.tables import Tables, read_path, table_path
+from tickerpulse.session import ensure_checkpoint_dir, work_dir
+from tickerpulse.sources import sinks
+from tickerpulse.sources.store import open_store
+from tickerpulse.sources.tables import Tables, table_path
 
 FORUM = ingest.DEFAULT_FORUM
 COLLECT_START, COLLECT_END = "2020-12-01", "2022-01-01"
 
 
-def collect_posts(spark: SparkSession, base_dir: str, forum: str = FORUM,
-                  start=COLLECT_START, end=COLLECT_END) -> DataFrame:
-    """Archived posts of one forum and date range that are not stored yet."""
-    t = Tables(spark, base_dir)
-    return ingest.new_posts(t.raw_posts, t.posts, forum, start, end)
+def append_new(spark: SparkSession, base_dir: str, store_dir: str | None, name: str, rejected: DataFrame,
+               build: Callable[[DataFrame], DataFrame], by_day: bool = False) -> DataFrame:
+    """Append to a table the rows that ``build`` makes from all its rows so far, and set the feed's ``rejected`` rows aside.
+
+    The new rows are checkpointed first: they are computed once, and the append
+    can't change what they are computed from.
+    """
+    folder = store_dir or work_dir(spark, "collected")
+    path = table_path(folder, name)
+    stored = getattr(Tables(spark, base_dir), name)
+    if sinks.table_exists(spark, path):
+        stored = stored.unionByName(getattr(Tables(spark, folder), name))
+    rejected.write.parquet(f"{folder}/quarantine_raw_{name}/run={uuid.uuid4().hex[:12]}")
+    ensure_checkpoint_dir(spark)
+    new = build(stored).checkpoint()
+    if by_day:
+        dated = new.withColumn("created_date", utc_date("created_at"))
+        sinks.append_rows(dated.hint("rebalance", "created_date"), path, ["created_date"])
+    else:
+        sinks.append_rows(new, path)
+    return new
+
+
+def collect_posts(spark: SparkSession, base_dir: str, forum: str = FORUM, start=COLLECT_START, end=COLLECT_END,
+                  store_dir: str | None = None) -> DataFrame:
+    """Append archived posts of one forum and date range that are not stored yet, by creation day."""
+    raw = Tables(spark, base_dir).raw_posts
+    return append_new(spark, base_dir, store_dir, "posts", ingest.quarantine_posts(raw),
+                      lambda stored: ingest.new_posts(raw, stored, forum, start, end), by_day=True)
 
 
 def flatten_comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,10 +60,14 @@ def flatten_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.flatten_comments(Tables(spark, base_dir).raw_comments)
 
 
-def collect_comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed comments of stored posts that claim comments but have none stored."""
+def collect_comments(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Append feed comments of stored posts that claim comments but have none stored."""
     t = Tables(spark, base_dir)
-    return ingest.new_comments(t.raw_comments, t.posts, t.comments)
+    folder = work_dir(spark, "flattened")
+    ingest.flatten_comments(t.raw_comments).select("id", "post_id").write.parquet(folder)
+    flattened = spark.read.parquet(folder)
+    return append_new(spark, base_dir, store_dir, "comments", ingest.quarantine_comments(t.raw_comments, flattened),
+                      lambda stored: ingest.new_comments(t.raw_comments, t.posts, stored, flattened))
 
 
 def first_posts_per_day(spark: SparkSession, base_dir: str, forum: str = FORUM,
@@ -68,60 +99,19 @@ def constraint_report(spark: SparkSession, base_dir: str) -> DataFrame:
                                          t.comments_stocks_xref)
 
 
-def tag_post_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return tagging.tag_posts(t.posts, t.stocks)
+def replace_bridge(spark: SparkSession, base_dir: str, store_dir: str | None, table: str,
+                   tag: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    store = open_store(spark, base_dir, store_dir)
+    store.keep(f"{table}_stocks_xref", lambda: tag(store.read(table), store.read("stocks")))
+    store.publish()
+    return store.read(f"{table}_stocks_xref")
 
 
-def tag_comment_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return tagging.tag_comments(t.comments, t.stocks)
+def tag_post_symbols(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replace the post bridge with the tickers that each stored post mentions."""
+    return replace_bridge(spark, base_dir, store_dir, "posts", tagging.tag_posts)
 
 
-# --------------------------------------------------------------------------- jobs with writes
-
-def read_store(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """A stored table in the store folder, with exactly its declared columns."""
-    schema = schemas.TABLES[name]
-    return read_path(spark, table_path(store_dir, name)).select(*[F.col(f.name).cast(f.dataType)
-                                                                  for f in schema.fields])
-
-
-def run_collect_posts(spark: SparkSession, feed_dir: str, store_dir: str, forum: str = FORUM,
-                      start=COLLECT_START, end=COLLECT_END) -> int:
-    """Quarantine bad feed rows, then append new posts partitioned by creation day.
-
-    Returns the number of rows appended.  Re-running (after a stop, or with
-    the same feed) appends only ids not stored yet.
-    """
-    feed = Tables(spark, feed_dir)
-    raw = feed.raw_posts
-    sinks.write_snapshot(ingest.quarantine_posts(raw), f"{store_dir}/quarantine_raw_posts.parquet")
-    posts = read_store(spark, store_dir, "posts")
-    new = ingest.new_posts(raw, posts, forum, start, end)
-    staged = new.withColumn("created_date", utc_date("created_at")).checkpoint()
-    sinks.append_rows(staged, table_path(store_dir, "posts"), ["created_date"])
-    return staged.count()
-
-
-def run_collect_comments(spark: SparkSession, feed_dir: str, store_dir: str) -> int:
-    """Quarantine bad comment rows, then append comments of posts waiting for them."""
-    raw = Tables(spark, feed_dir).raw_comments
-    flattened = ingest.flatten_comments(raw)
-    sinks.write_snapshot(ingest.quarantine_comments(raw, flattened),
-                         f"{store_dir}/quarantine_raw_comments.parquet")
-    posts = read_store(spark, store_dir, "posts")
-    comments = read_store(spark, store_dir, "comments")
-    staged = ingest.new_comments(raw, posts, comments, flattened).checkpoint()
-    sinks.append_rows(staged, table_path(store_dir, "comments"))
-    return staged.count()
-
-
-def run_tagging(spark: SparkSession, store_dir: str) -> None:
-    """Replace both bridge tables with the tickers each stored text mentions."""
-    stocks = read_store(spark, store_dir, "stocks")
-    posts = read_store(spark, store_dir, "posts")
-    comments = read_store(spark, store_dir, "comments")
-    sinks.write_snapshot(tagging.tag_posts(posts, stocks), table_path(store_dir, "posts_stocks_xref"))
-    sinks.write_snapshot(tagging.tag_comments(comments, stocks),
-                         table_path(store_dir, "comments_stocks_xref"))
+def tag_comment_symbols(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replace the comment bridge with the tickers that each stored comment mentions."""
+    return replace_bridge(spark, base_dir, store_dir, "comments", tagging.tag_comments)

@@ -1,8 +1,9 @@
 """The streaming jobs run over the archived feeds until they are caught up.
 
-Each call takes a fresh output folder under the cluster's shared folder
-(``spark.checkpoint.dir``), consumes the whole feed and returns the result
-table: the rows appended, the running counts or the merged posts.
+Each call consumes what the feed has and returns the result table: the rows
+appended, the running counts or the merged posts.  ``out`` holds the result and
+the stream's checkpoint; a call with the same folder continues where the last
+one stopped.  Without it, a new folder under the shared one is taken.
 """
 
 from __future__ import annotations
@@ -14,30 +15,30 @@ from tickerpulse.sources.tables import Tables, table_path
 from tickerpulse.streaming import jobs
 
 
-def stream_collect_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_collect_posts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return jobs.stream_collect_posts(spark, table_path(base_dir, "raw_posts"), t.posts,
-                                     work_dir(spark, "stream_collect_posts"))
+                                     out or work_dir(spark, "stream_collect_posts"))
 
 
-def stream_collect_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_collect_comments(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return jobs.stream_collect_comments(spark, table_path(base_dir, "raw_comments"), t.posts,
-                                        t.comments, work_dir(spark, "stream_collect_comments"))
+                                        t.comments, out or work_dir(spark, "stream_collect_comments"))
 
 
-def stream_daily_post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_post_counts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     return jobs.stream_daily_post_counts(spark, table_path(base_dir, "raw_posts"),
-                                         work_dir(spark, "stream_daily_post_counts"))
+                                         out or work_dir(spark, "stream_daily_post_counts"))
 
 
-def stream_daily_ticker_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_ticker_mentions(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return jobs.stream_daily_ticker_mentions(spark, table_path(base_dir, "raw_comments"), t.stocks,
-                                             work_dir(spark, "stream_daily_ticker_mentions"))
+                                             out or work_dir(spark, "stream_daily_ticker_mentions"))
 
 
-def stream_upsert_post_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_upsert_post_scores(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return jobs.stream_upsert_post_scores(spark, table_path(base_dir, "score_results"), t.posts,
-                                          work_dir(spark, "stream_upsert_post_scores"))
+                                          out or work_dir(spark, "stream_upsert_post_scores"))
