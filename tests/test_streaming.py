@@ -24,14 +24,19 @@ def split_feed(src: str, folder: str, parts: int) -> list[str]:
     return paths
 
 
+def hidden(path):
+    """The same file under a name that Spark's readers pass over."""
+    return os.path.join(os.path.dirname(path), f"_{os.path.basename(path)}")
+
+
 def hide(paths):
     for p in paths:
-        os.rename(p, p + ".later")
+        os.rename(p, hidden(p))
 
 
 def reveal(paths):
     for p in paths:
-        os.rename(p + ".later", p)
+        os.rename(hidden(p), p)
         os.utime(p)
 
 
@@ -61,6 +66,12 @@ def test_collected_posts_stream_equals_batch(spark, sf001, tmp_path):
     want = corpus.collect_posts(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+    # stored ids are in the state now, so a later batch does without the stored posts
+    pq.write_table(pq.read_table(paths[0]), os.path.join(feed, "again.parquet"))
+    again = jobs.stream_collect_posts(spark, feed, stored.limit(0), out)
+    assert again.count() == want.count()
+    rejected = spark.read.parquet(f"{out}/quarantine_raw_posts")
+    assert rejected.count() == corpus.quarantine_raw_posts(spark, sf001).count() + ingest.quarantine_posts(spark.read.parquet(paths[0])).count()
 
 
 def test_ticker_mentions_stream_equals_batch(spark, sf001, tmp_path):

@@ -39,6 +39,14 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
+def write_until_caught_up(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+    """Append what is available now to a Parquet table, each row exactly once, then stop."""
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.trigger(availableNow=True).start(path).awaitTermination()
+
+
 def version_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 

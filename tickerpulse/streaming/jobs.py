@@ -7,9 +7,12 @@ it again resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tickerpulse.functions.time import epoch_day, utc_date
 from tickerpulse.operators import ingest, scoring, tagging
@@ -20,6 +23,7 @@ from tickerpulse.streaming.feeds import (
     read_version,
     read_versions_before,
     run_until_caught_up,
+    write_until_caught_up,
     write_version,
 )
 
@@ -44,27 +48,46 @@ def _appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 # --------------------------------------------------------------------------- posts
 
+class FirstFetched(StatefulProcessor):
+    """Lets one row of each id through, the first fetched of those that arrive together, and none once the id is known."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.known = handle.getValueState("known", T.StructType([T.StructField("known", T.BooleanType())]))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if not self.known.exists():
+            self.known.update((True,))
+            yield min(rows, key=lambda row: row.retrieved_utc)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.known.update((True,))
+
+    def close(self) -> None:
+        pass
+
+
 def stream_collect_posts(spark: SparkSession, feed_path: str, stored_posts: DataFrame, out: str,
                          forum: str = ingest.DEFAULT_FORUM, start="2020-12-01", end="2022-01-01",
                          files_per_batch: int | None = None) -> DataFrame:
     """Append feed posts to ``<out>/posts.parquet`` (by creation day), once per id.
 
-    An id already stored or appended is skipped, so later re-crawls are
-    dropped and a replayed batch adds nothing twice.  Rejected rows go to
-    ``<out>/quarantine_raw_posts`` per batch.
+    Known ids are keyed state: the stored ones are read with the first batch,
+    later batches only look up their own.  So re-crawls are dropped however late
+    they come, and a batch costs what it brings.  Rejected rows go to
+    ``<out>/quarantine_raw_posts``.
     """
-    posts_path = f"{out}/posts.parquet"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_version(ingest.quarantine_posts(batch), f"{out}/quarantine_raw_posts", batch_id)
-        known = stored_posts.select("id").unionByName(
-            _appended(spark, posts_path, POSTS_WITH_DAY).select("id"))
-        new = ingest.new_posts(batch, known, forum, start, end)
-        sinks.append_rows(new.withColumn("created_date", utc_date("created_at")), posts_path,
-                          ["created_date"])
-
-    run_until_caught_up(read_feed(spark, feed_path, schemas.RAW_POSTS, files_per_batch), handle,
-                        f"{out}/_checkpoint")
+    feed = read_feed(spark, feed_path, schemas.RAW_POSTS, files_per_batch)
+    write_until_caught_up(ingest.quarantine_posts(feed), f"{out}/quarantine_raw_posts", f"{out}/_checkpoint_quarantine")
+    posts_path, provider = f"{out}/posts.parquet", "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        first = ingest.valid_posts(feed, forum, start, end).groupBy("id").transformWithState(
+            FirstFetched(), schemas.RAW_POSTS, "Append", "None", stored_posts.select("id").where("id IS NOT NULL").groupBy("id"))
+        dated = ingest.as_stored_posts(first).withColumn("created_date", utc_date("created_at"))
+        write_until_caught_up(dated, posts_path, f"{out}/_checkpoint", ["created_date"])
+    finally:
+        spark.conf.set(provider, before)
     return _appended(spark, posts_path, POSTS_WITH_DAY).select(*schemas.POSTS.fieldNames())
 
 
