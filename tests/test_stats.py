@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import stats
+from tickerpulse.plans import analysis
 
 
 def brute_tau_b(x, y):
@@ -142,3 +143,11 @@ def test_ttest_without_one_of_the_groups(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 4.0)], "g string, score double")
     r = stats.pooled_ttest(df, "g", "a", "b").first()
     assert (r.n_a, r.n_b, r.t, r.p_value) == (3, 0, None, None)
+
+
+@pytest.mark.parametrize("name", ["sentiment_price_corr", "sentiment_price_spearman", "pooled_sentiment_corr", "post_share_corr",
+                                  "author_price_corr", "granger_sweep"])
+def test_panels_are_read_once(spark, odd, name):
+    plan = getattr(analysis, name)(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    # the share of a day's posts needs all posts beside the tagged ones
+    assert plan.count("/posts.parquet") == (2 if name == "post_share_corr" else 1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators import ingest, tagging
 from tickerpulse.plans import corpus, scoring
+from tickerpulse.sources import schemas
 from tickerpulse.sources.tables import Tables
 from tickerpulse.streaming import jobs
 
@@ -101,6 +102,23 @@ def test_comment_stream_waits_for_late_parents(spark, sf001, tmp_path):
     assert got.select("id").exceptAll(want.select("id")).count() == 0
 
 
+def test_a_late_parent_frees_its_replies_after_a_restart(spark, tmp_path):
+    # a made-up thread whose first comment comes last, a repeat, and a reply to a comment that never comes
+    rows = [[("c3", None, "t1_c2", "a", "third", 3, 10), ("x", None, "t1_gone", "a", "lost", 3, 10)],
+            [("c2", None, "t1_c1", "a", "second", 2, 20), ("c3", "t3_p2", "t3_p2", "a", "again", 3, 20)],
+            [("c1", None, "t3_p1", "a", "first", 1, 30), ("c4", None, "t1_c3", "a", "fourth", 4, 30)]]
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    posts = spark.createDataFrame([("p1",), ("p2",)], "id string")
+    none = spark.createDataFrame([], schemas.COMMENTS)
+    found = []
+    for part in rows:
+        spark.createDataFrame(part, schemas.RAW_COMMENTS).coalesce(1).write.mode("append").parquet(feed)
+        got = jobs.stream_collect_comments(spark, feed, posts, none, out)
+        found.append(sorted((r.id, r.parent_id, r.body) for r in got.collect()))
+    assert found == [[], [], [("c1", "p1", "first"), ("c2", "p1", "second"), ("c3", "p1", "third"), ("c4", "p1", "fourth")]]
+    assert [r.id for r in spark.read.parquet(f"{out}/waiting/batch_id=2").collect()] == ["x"]
+
+
 def test_score_stream_equals_batch(spark, sf001, tmp_path):
     feed = str(tmp_path / "feed")
     split_feed(f"{sf001}/score_results.parquet", feed, 3)

@@ -107,7 +107,7 @@ def first_posts_per_day(raw_posts: DataFrame, forum: str = DEFAULT_FORUM, limit:
     The filter on ``row_number`` lets Spark cut each day to ``limit`` rows in
     every task before the shuffle, so a busy day costs no more than a quiet one.
     """
-    winners = first_fetched(valid_posts(raw_posts, forum))
+    winners = first_fetched(valid_posts(raw_posts, forum).select("id", "created_utc", "retrieved_utc"))
     day = epoch_day("created_utc")
     ranked = winners.select(day.alias("created_date"), "id", "created_utc").withColumn(
         "day_rank", F.row_number().over(Window.partitionBy("created_date").orderBy("created_utc", "id")))
@@ -152,28 +152,30 @@ def resolve_pointers(state: DataFrame) -> DataFrame:
     chains of any depth finish in about log2(depth) rounds (pointer jumping).
     A pointer to an absent id ends with NULL.  When a round resolves nothing,
     every pending row lies on or leads into a cycle and also ends with NULL.
-    Each round is checkpointed to the shared folder to cut the lineage.
+    What a round changes is checkpointed to the shared folder, which cuts the
+    lineage; resolved rows aren't written again.
     """
-    spark = state.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = state.select("id", "post", F.when(F.col("post").isNull(), F.col("ptr")).alias("ptr"))
-    pending_rows = F.col("post").isNull() & F.col("ptr").isNotNull()
-    state = state.checkpoint()
-    pending = state.where(pending_rows).count()
-    while pending:
-        target = state.select(F.col("id").alias("t_id"), F.col("post").alias("t_post"),
-                              F.col("ptr").alias("t_ptr"))
-        active = state.where(pending_rows)
-        done = state.where(~pending_rows)
+    ensure_checkpoint_dir(state.sparkSession)
+    state = state.select("id", "post", F.when(F.col("post").isNull(), F.col("ptr")).alias("ptr")).checkpoint()
+    pending = F.col("post").isNull() & F.col("ptr").isNotNull()
+    done, active = state.where(~pending), state.where(pending)
+    left = active.count()
+    while left:
+        target = done.unionByName(active).select(F.col("id").alias("t_id"), F.col("post").alias("t_post"), F.col("ptr").alias("t_ptr"))
         stepped = active.join(target, active["ptr"] == target["t_id"], "left").select(
             "id", F.col("t_post").alias("post"),
-            F.when(F.col("t_post").isNull() & F.col("t_id").isNotNull(), F.col("t_ptr")).alias("ptr"))
-        state = done.unionByName(stepped).checkpoint()
-        now = state.where(pending_rows).count()
-        if now == pending:
+            F.when(F.col("t_post").isNull() & F.col("t_id").isNotNull(), F.col("t_ptr")).alias("ptr")).checkpoint()
+        done, active = done.unionByName(stepped.where(~pending)), stepped.where(pending)
+        now = active.count()
+        if now == left:
             break
-        pending = now
-    return state.select("id", F.when(F.col("ptr").isNull(), F.col("post")).alias("post_id"))
+        left = now
+    return done.select("id", F.col("post").alias("post_id")).unionByName(active.select("id", F.lit(None).cast("string").alias("post_id")))
+
+
+def pointers(rows: DataFrame) -> DataFrame:
+    """``id, post, ptr`` of feed rows: the post where a row names it, and the comment that it replies to."""
+    return rows.select("id", _direct_post(F.col("link_id"), F.col("parent_id")).alias("post"), _parent_comment(F.col("parent_id")).alias("ptr"))
 
 
 def flatten_comments(raw_comments: DataFrame) -> DataFrame:
@@ -184,9 +186,7 @@ def flatten_comments(raw_comments: DataFrame) -> DataFrame:
     followed through any number of reply levels.
     """
     nodes = first_fetched(raw_comments.where(F.col("id").isNotNull()))
-    direct = _direct_post(F.col("link_id"), F.col("parent_id"))
-    state = nodes.select("id", direct.alias("post"), _parent_comment(F.col("parent_id")).alias("ptr"))
-    resolved = resolve_pointers(state)
+    resolved = resolve_pointers(pointers(nodes))
     return (nodes.join(resolved, "id")
             .select("id", "post_id", null_deleted_author(F.col("author")).alias("author"), "body",
                     epoch_to_utc("created_utc").alias("created_at")))

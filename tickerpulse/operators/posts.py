@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.labels import encode_label
 from tickerpulse.functions.time import in_half_open, utc_date
-from tickerpulse.sources.schemas import LABEL_COLUMNS_COMMENTS, LABEL_COLUMNS_POSTS
+from tickerpulse.sources.schemas import LABEL_COLUMNS_POSTS
 
 
 def requested_tags(xref: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -96,7 +96,3 @@ def sentiment_long(texts: DataFrame, xref: DataFrame, symbols: DataFrame,
         long = long.withColumnRenamed("n", "comments")
         cols.append("comments")
     return long.select(*cols)
-
-
-def comment_label_columns():
-    return LABEL_COLUMNS_COMMENTS

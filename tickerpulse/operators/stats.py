@@ -35,37 +35,39 @@ def _unordered_pairs(measures):
 
 
 def _pair_rows(df: DataFrame, keys, measures) -> DataFrame:
-    """One row per input row and unordered measure pair where both values are present."""
+    """One row per input row and unordered measure pair; ``complete`` where both values are present."""
     pairs = [F.struct(F.lit(measures[i]).alias("col_a"), F.lit(measures[j]).alias("col_b"),
                       F.col(measures[i]).cast("double").alias("x"),
                       F.col(measures[j]).cast("double").alias("y"))
              for i, j in _unordered_pairs(measures)]
     return (df.select(*keys, F.explode(F.array(*pairs)).alias("p"))
-            .select(*keys, "p.*")
-            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+            .select(*keys, "p.*", (F.col("p.x").isNotNull() & F.col("p.y").isNotNull()).alias("complete")))
 
 
-def _mirrored(agg: DataFrame, keys) -> DataFrame:
-    """Add (b, a) for every off-diagonal (a, b) row."""
-    swapped = agg.where(F.col("col_a") != F.col("col_b")).select(
-        *keys, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
-    return agg.unionByName(swapped)
+def _correlated(rows: DataFrame, keys, x: str, y: str) -> DataFrame:
+    """Pair count and r per group and ordered pair.
+
+    Incomplete rows are kept up to here and don't count, so every group has all
+    its pairs without a second look at the input.
+    """
+    agg = (rows.groupBy(*keys, "col_a", "col_b")
+           .agg(F.count(F.when(F.col("complete"), 1)).alias("n"), _pearson(x, y).alias("r")))
+    a, b = F.col("col_a"), F.col("col_b")
+    both_ways = F.array_distinct(F.array(F.struct(a.alias("col_a"), b.alias("col_b")), F.struct(b.alias("col_a"), a.alias("col_b"))))
+    return agg.select(*keys, F.explode(both_ways).alias("p"), "n", "r").select(*keys, "p.*", "n", "r")
 
 
 def pearson_long(df: DataFrame, keys, measures) -> DataFrame:
     """Per group, Pearson r and pair count for every ordered pair of ``measures``.
 
-    Each row is unpivoted into its unordered measure pairs (both values
-    present), aggregated per group and pair with partial aggregation, then
-    mirrored.  A narrow aggregate per pair keeps generated code small, which
-    matters more here than the extra rows (inputs are daily rows).  Includes
-    the diagonal; pairs without rows get ``n = 0`` and NULL ``r``.
+    Each row is unpivoted into its unordered measure pairs, aggregated per
+    group and pair with partial aggregation, then mirrored.  A narrow aggregate
+    per pair keeps generated code small, which matters more here than the extra
+    rows (inputs are daily rows).  Includes the diagonal; pairs without complete
+    rows get ``n = 0`` and NULL ``r``.
     """
     measures, keys = list(measures), list(keys)
-    agg = (_pair_rows(df, keys, measures)
-           .groupBy(*keys, "col_a", "col_b")
-           .agg(F.count(F.lit(1)).alias("n"), _pearson("x", "y").alias("r")))
-    return _complete_pairs(df, keys, measures, _mirrored(agg, keys))
+    return _correlated(_pair_rows(df, keys, measures), keys, "x", "y")
 
 
 def spearman_long(df: DataFrame, keys, measures) -> DataFrame:
@@ -76,30 +78,18 @@ def spearman_long(df: DataFrame, keys, measures) -> DataFrame:
     correlated.  Window partitions are one group's days for one pair.
     """
     measures, keys = list(measures), list(keys)
-    part = [*keys, "col_a", "col_b"]
+    part = [*keys, "col_a", "col_b", "complete"]
 
     def avg_rank(c):
         # Mean of the first and last position of a tie group: rank() and the
         # count of values <= c share one sort of the partition.
         order = Window.partitionBy(*part).orderBy(c)
         upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        return (F.rank().over(order) + F.count(F.lit(1)).over(upto)) / 2.0
+        return F.when(F.col("complete"), (F.rank().over(order) + F.count(F.lit(1)).over(upto)) / 2.0)
 
     ranked = _pair_rows(df, keys, measures).select(*part, avg_rank("x").alias("rx"),
                                                    avg_rank("y").alias("ry"))
-    agg = ranked.groupBy(*part).agg(F.count(F.lit(1)).alias("n"), _pearson("rx", "ry").alias("r"))
-    return _complete_pairs(df, keys, measures, _mirrored(agg, keys))
-
-
-def _complete_pairs(df: DataFrame, keys, measures, result: DataFrame) -> DataFrame:
-    """Every group with rows gets every ordered pair; pairs without rows get n = 0."""
-    grid = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"))
-                     for a in measures for b in measures])
-    groups = df.select(*keys).distinct() if keys else df.limit(1).select()
-    full = groups.select(*keys, F.explode(grid).alias("g")).select(*keys, "g.*")
-    return (full.join(result, [*keys, "col_a", "col_b"], "left")
-            .select(*keys, "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                    "r"))
+    return _correlated(ranked, keys, "rx", "ry")
 
 
 def _inversions(ranks: np.ndarray) -> int:
@@ -256,18 +246,18 @@ def granger_tests(series: DataFrame, keys, order_cols, x_col: str, y_cols, lags:
         *[F.lag("s", k).over(w).alias(f"s{k}") for k in range(1, p + 1)],
         *[F.lag("v", k).over(w).alias(f"v{k}") for k in range(1, p + 1)],
         F.row_number().over(w).alias("step"))
-    fit_rows = lagged.where(F.col("step") > p)
+    fits = F.col("step") > p
     variables = ["s", "v"] + [f"s{k}" for k in range(1, p + 1)] + [f"v{k}" for k in range(1, p + 1)]
-    aggs = [F.count(F.lit(1)).alias("n")]
+    # the first rows have no lags; they stay as nulls, so that short groups are there with n = 0
+    fit_rows = lagged.select(*keys, "measure", fits.alias("fits"), *[F.when(fits, F.col(v)).alias(v) for v in variables])
+    aggs = [F.count(F.when(F.col("fits"), 1)).alias("n")]
     names = {}
     for i, a in enumerate(variables):
         for b in variables[i:]:
             name = f"c_{a}_{b}"
             names[(a, b)] = name
             aggs.append(F.covar_pop(a, b).alias(name))
-    groups = series.select(*keys).distinct().select(
-        *keys, F.explode(F.array(*[F.lit(m) for m in y_cols])).alias("measure"))
-    cov = groups.join(fit_rows.groupBy(*keys, "measure").agg(*aggs), [*keys, "measure"], "left")
+    cov = fit_rows.groupBy(*keys, "measure").agg(*aggs)
 
     cov_cols = {k: F.col(v) for k, v in names.items()}
     scale = {a: F.col(names[(a, a)]) for a in variables}
@@ -277,10 +267,8 @@ def granger_tests(series: DataFrame, keys, order_cols, x_col: str, y_cols, lags:
         other_lags = [f"{other}{k}" for k in range(1, p + 1)]
         res_r = _residual_variance(cov_cols, own, own_lags, scale)
         res_u = _residual_variance(cov_cols, own, own_lags + other_lags, scale)
-        out.append(cov.select(*keys, "measure", F.lit(direction).alias("direction"),
-                              F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                              (res_r * F.col("n")).alias("ssr_r"), (res_u * F.col("n")).alias("ssr_u")))
-    stacked = out[0].unionByName(out[1])
+        out.append(F.struct(F.lit(direction).alias("direction"), (res_r * F.col("n")).alias("ssr_r"), (res_u * F.col("n")).alias("ssr_u")))
+    stacked = cov.select(*keys, "measure", "n", F.explode(F.array(*out)).alias("test")).select(*keys, "measure", "n", "test.*")
     n = F.col("n")
     d = (n - 2 * p - 1).cast("bigint")
     ok = (d > 0) & F.col("ssr_r").isNotNull() & F.col("ssr_u").isNotNull() & (F.col("ssr_u") > 0)

@@ -217,7 +217,7 @@ def pooled_granger_sweep(spark: SparkSession, base_dir: str, score_column: str =
 # --------------------------------------------------------------------------- cohorts
 
 def _cohort_sentiment_long(t: Tables) -> DataFrame:
-    long = P.sentiment_long(t.posts, t.posts_stocks_xref, listed_symbols(t))
+    long = P.sentiment_long(t.posts, t.posts_stocks_xref, listed_cohort_symbols(t))
     return long.join(cohort_symbols(t), "symbol")
 
 

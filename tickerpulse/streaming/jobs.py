@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tickerpulse.functions.time import epoch_day, utc_date
 from tickerpulse.operators import ingest, scoring, tagging
+from tickerpulse.session import ensure_checkpoint_dir
 from tickerpulse.sources import schemas, sinks
 from tickerpulse.streaming.feeds import (
     latest_version,
@@ -33,6 +34,7 @@ DAY_COUNTS = T.StructType([T.StructField("created_date", T.DateType()),
 MENTION_COUNTS = T.StructType([T.StructField("symbol", T.StringType()),
                                T.StructField("created_date", T.DateType()),
                                T.StructField("comments", T.LongType())])
+RESOLVED = T.StructType([T.StructField("id", T.StringType()), T.StructField("post_id", T.StringType())])
 SEEN_IDS = T.StructType([T.StructField("id", T.StringType())])
 LATEST_RESULTS = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("text_column", T.StringType()),
@@ -129,29 +131,36 @@ def stream_collect_comments(spark: SparkSession, feed_path: str, stored_posts: D
                             files_per_batch: int | None = None) -> DataFrame:
     """Append every new comment of a stored post to ``<out>/comments.parquet``, once per id.
 
-    Replies are resolved to their post over all feed rows arrived so far, so
-    a reply whose parent comes later waits for it and is appended then.
+    ``<out>/resolved`` has the post of each comment so far, ``<out>/waiting`` the
+    replies whose parent isn't there yet.  A batch resolves its new comments and
+    the waiting ones against them; it reads no earlier feed rows.
     """
-    feed_root, comments_path = f"{out}/feed", f"{out}/comments.parquet"
+    comments_root, resolved_root, waiting_root = f"{out}/comments.parquet", f"{out}/resolved", f"{out}/waiting"
+    ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reasons = ingest.rejection_reason(F.col("id"), F.col("created_utc"))
         write_version(batch.withColumn("reason", reasons).where(F.col("reason").isNotNull()),
                       f"{out}/quarantine_raw_comments", batch_id)
-        write_version(batch, feed_root, batch_id)
-        arrived = read_versions_before(spark, feed_root, batch_id + 1, schemas.RAW_COMMENTS)
-        flattened = ingest.flatten_comments(arrived).select("id", "post_id")
-        winners = ingest.first_fetched(ingest.valid_comments(arrived))
-        resolved = winners.join(flattened, "id")
-        known = stored_comments.select("id").unionByName(
-            _appended(spark, comments_path, schemas.COMMENTS).select("id"))
-        new = (resolved.join(stored_posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
-               .join(known, "id", "left_anti"))
-        sinks.append_rows(ingest.as_stored_comments(new).checkpoint(), comments_path)
+        resolved = read_versions_before(spark, resolved_root, batch_id, RESOLVED)
+        waiting = read_version(spark, waiting_root, batch_id - 1, schemas.RAW_COMMENTS)
+        seen = resolved.select("id").unionByName(waiting.select("id"))
+        new = ingest.first_fetched(batch.where(F.col("id").isNotNull())).join(seen, "id", "left_anti")
+        rows = waiting.unionByName(new).checkpoint()
+        known = resolved.select(F.col("id").alias("ptr"), "post_id")
+        state = ingest.pointers(rows).join(known, "ptr", "left").select("id", F.coalesce("post", "post_id").alias("post"), "ptr")
+        found = ingest.resolve_pointers(state).where(F.col("post_id").isNotNull())
+        write_version(found, resolved_root, batch_id)
+        found = read_version(spark, resolved_root, batch_id, RESOLVED)
+        write_version(rows.join(found, "id", "left_anti"), waiting_root, batch_id)
+        wanted = (ingest.valid_comments(rows).join(found, "id")
+                  .join(stored_posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
+                  .join(stored_comments.select("id"), "id", "left_anti"))
+        write_version(ingest.as_stored_comments(wanted), comments_root, batch_id)
 
     run_until_caught_up(read_feed(spark, feed_path, schemas.RAW_COMMENTS, files_per_batch), handle,
                         f"{out}/_checkpoint")
-    return _appended(spark, comments_path, schemas.COMMENTS)
+    return _appended(spark, comments_root, schemas.COMMENTS).select(*schemas.COMMENTS.fieldNames())
 
 
 def stream_daily_ticker_mentions(spark: SparkSession, feed_path: str, stocks: DataFrame, out: str,
