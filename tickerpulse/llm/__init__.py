@@ -1,7 +1,8 @@
 """Operators of a training-data pipeline over tables of documents.
 
 Sharding, fingerprints, quality and toxicity scores, personal data, repeated
-text, near duplicates, tokens, vector search and source mixing, each a
-``DataFrame -> DataFrame`` function, and beside each a query that applies it
-to the ``documents`` or ``embeddings`` table under a base folder.
+text, near duplicates, tokens and their counts, vector search, source mixing,
+conversation repair and collocations, each a ``DataFrame -> DataFrame``
+function, and for most a query beside it that applies it to a table under a
+base folder.
 """
