@@ -125,3 +125,27 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
     return backtest.where("forecast IS NOT NULL").agg(
         F.count(F.lit(1)).alias("days"), F.avg(F.pow(F.col("forecast") - F.col("actual"), 2)).alias("forecast_mse"),
         F.avg(F.pow(F.col("baseline") - F.col("actual"), 2)).alias("baseline_mse"))
+
+
+def sentiment_strategy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly return of the tickers with more positive than negative titles in the week before, beside that of all discussed ones.
+
+    Moods and returns are a row per ticker and week before they meet, so only
+    the tags and the posts' ids, days and labels are shuffled.  A week's row depends on
+    nothing after it.
+    """
+    t = Tables(spark, base_dir)
+    week_before = F.date_trunc("week", F.date_add(utc_date("created_at"), 7)).cast("date")
+    sign = F.when(F.col(TITLE_LABEL) == "positive", 1).when(F.col(TITLE_LABEL) == "negative", -1).otherwise(0)
+    moods = (t.posts.where(F.col(TITLE_LABEL).isNotNull()).select("id", week_before.alias("week_start"), sign.alias("sign"))
+             .join(P.tag_weights(t.posts_stocks_xref, listed_symbols(t)), "id")
+             .groupBy("symbol", "week_start").agg(F.sum("sign").alias("mood")))
+    returns = (prices.clean_bars(t.daily_bars).groupBy("symbol", F.date_trunc("week", "date").cast("date").alias("week_start"))
+               .agg(F.min_by("open", "date").alias("first"), F.max_by("close", "date").alias("last")).where("first > 0")
+               .select("symbol", "week_start", (F.col("last") / F.col("first") - 1).alias("change")))
+    held = F.col("mood") > 0
+    weeks = moods.join(returns, ["symbol", "week_start"]).groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("symbols"), F.count_if(held).alias("held"),
+        F.coalesce(F.avg(F.when(held, F.col("change"))), F.lit(0.0)).alias("strategy_return"), F.avg("change").alias("market_return"))
+    so_far = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return weeks.select("*", *(F.product(1 + F.col(f"{side}_return")).over(so_far).alias(f"{side}_growth") for side in ("strategy", "market")))
