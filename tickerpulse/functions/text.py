@@ -36,3 +36,14 @@ def mention_keys(text: Column | str) -> Column:
     keys = F.transform(
         runs, lambda r: F.when(r.startswith("$"), F.upper(F.regexp_replace(r, r"^\$", ""))).otherwise(r))
     return F.array_distinct(keys)
+
+
+def distinct_words(texts: list[Column], kept: list[str]) -> Column:
+    """The distinct lower-case words of all texts together.
+
+    Words lie between spaces, tabs and line breaks.  Those not in ``kept`` lose
+    the ASCII punctuation at their ends.
+    """
+    pieces = F.split(F.lower(F.concat_ws(" ", *texts)), "[ \t\r\n]+")
+    bare = F.transform(pieces, lambda p: F.when(p.isin(kept), p).otherwise(F.regexp_replace(p, r"^\p{Punct}+|\p{Punct}+$", "")))
+    return F.array_remove(F.array_distinct(bare), "")

@@ -1,4 +1,4 @@
-"""Studies of what the forum's posts are worth: surges, authors, forecasts, scorers.
+"""Studies of what the forum's posts are worth: surges, authors, words, forecasts, scorers.
 
 Posts are reduced to rows per ticker and day (or author) before they meet
 prices, so everything after the first aggregate grows with the calendar and
@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.time import to_day, utc_date
-from tickerpulse.operators import posts as P, prices
+from tickerpulse.functions.text import distinct_words
+from tickerpulse.operators import influence, posts as P, prices
+from tickerpulse.operators.sentiment import small_table
 from tickerpulse.plans.analysis import STUDY_END, STUDY_START, TITLE_LABEL, daily_sentiment, listed_symbols
 from tickerpulse.sources.tables import Tables
 
 WINDOW = 2
 SURGE_POSTS, SURGE_RATIO, QUIET_DAYS, DAYS_TO_BAR = 3, 3, 28, 7
 FIRST_OFFSET, LAST_OFFSET = -5, 10
+#: Squares below this share of all squares are rounding errors.
+ROUNDING = 1e-12
 
 
 def scorer_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,6 +63,43 @@ def author_track_record(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg((F.col("move") > 0).cast("int")).alias("hit_rate"), F.avg("move").alias("mean_move"))
 
 
+def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author, the answers they got and their influence: high for those whom influential authors answer."""
+    t = Tables(spark, base_dir)
+    texts = (t.posts.select(F.concat(F.lit("t3_"), "id").alias("parent_id"), "author")
+             .union(t.raw_comments.select(F.concat(F.lit("t1_"), "id"), "author"))
+             .union(t.comments.select(F.concat(F.lit("t1_"), "id"), "author")))
+    return influence.author_influence(t.raw_comments.select("id", "parent_id", "author"), texts)
+
+
+def market_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per word, how prices moved after posts about a ticker with it and without it.
+
+    A post's words leave its row as an array, so the tickers it names repeat
+    no text, and each word's moves are summed up before they are shuffled.
+    """
+    t = Tables(spark, base_dir)
+    tokens = t.lexicon.where(F.col("token").rlike(r"^\p{Punct}|\p{Punct}$")).select("token")
+    words = distinct_words([F.col("title"), F.col("post_text")], [token for token, in small_table(tokens)])
+    bars = (prices.forward_price_means(t.daily_bars, WINDOW).where("close > 0 AND rolling_close IS NOT NULL")
+            .select("symbol", "date", (F.col("rolling_close") / F.col("close") - 1).alias("move")))
+    days = t.posts.select("id", utc_date("created_at").alias("date"))
+    moves = days.join(P.tag_weights(t.posts_stocks_xref, listed_symbols(t)), "id").join(bars, ["symbol", "date"]).select("id", "move")
+    total = moves.agg(F.count("move").alias("n"), F.avg("move").alias("mean"), F.var_pop("move").alias("var"))
+    found = (t.posts.select("id", words.alias("words")).join(moves, "id").select(F.explode("words").alias("word"), "move")
+             .groupBy("word").agg(F.count("move").alias("cases"), F.avg("move").alias("mean_move"), F.var_pop("move").alias("own")))
+    # squares around the mean: those of all cases are the word's, the others' and those between both means
+    cases, others, apart = F.col("cases"), F.col("n") - F.col("cases"), F.col("mean_move") - F.col("other_mean_move")
+    squares = F.greatest(F.lit(0.0), F.col("n") * F.col("var") - cases * F.col("own") - apart * apart * cases * others / F.col("n"))
+    spread = F.col("own") / (cases - 1) + squares / others / (others - 1)
+    varies = cases * F.col("own") + squares > ROUNDING * F.col("n") * F.col("var")
+    return (found.crossJoin(F.broadcast(total))
+            .withColumn("other_mean_move", F.when(others > 0, (F.col("n") * F.col("mean") - cases * F.col("mean_move")) / others))
+            .withColumn("t_stat", F.when((cases > 1) & (others > 1) & varies, apart / F.sqrt(spread)))
+            .join(t.lexicon.select(F.col("token").alias("word"), "valence"), "word", "left")
+            .select("word", "cases", "mean_move", "other_mean_move", "t_stat", "valence"))
+
+
 def surges(t: Tables) -> DataFrame:
     """``(symbol, date)`` of days with far more posts about a ticker than in the four weeks before."""
     dated = t.posts.select("id", utc_date("created_at").alias("date")).where(F.col("date").isNotNull())
