@@ -32,7 +32,7 @@ def compare(rows, want):
     for r in rows:
         received, by, value = want[r.author]
         assert (r.answers_received, r.answered_by) == (received, by)
-        assert r.influence == pytest.approx(value, rel=1e-8)
+        assert r.influence == pytest.approx(value, rel=1e-7)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf001"])

@@ -12,7 +12,7 @@ from tickerpulse.session import work_dir
 PASSED_ON = 0.85
 DELETED = "[deleted]"
 #: Steps between two extrapolations, and the mean change at which values count as settled.
-STEPS, SETTLED = 5, 1e-11
+STEPS, SETTLED = 8, 1e-9
 
 
 def answer_counts(answers: DataFrame, texts: DataFrame) -> DataFrame:

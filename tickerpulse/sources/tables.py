@@ -32,13 +32,18 @@ def read_path(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables under one folder: ``Tables(spark, d).posts``."""
+    """Lazy access to the tables under one folder: ``Tables(spark, d).posts``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    In place of the folder, jobs also take tables that were opened before, by name.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str | dict[str, DataFrame]):
         self.spark = spark
         self.base_dir = base_dir
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.TABLES:
             raise AttributeError(name)
+        if isinstance(self.base_dir, dict):
+            return self.base_dir[name]
         return read_table(self.spark, self.base_dir, name)
