@@ -49,11 +49,12 @@ class Store:
         return found.agg(F.max_by("path", "version")).first()[0]
 
     def read(self, name: str) -> DataFrame:
-        """A table as published last, with its declared columns."""
+        """A table as published last, with its declared columns if it has any."""
         path = self._path(1, self.published, name)
         if path is None:
             return getattr(self.first, name)
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
+        declared = schemas.TABLES.get(name)
+        return (self.spark.read.schema(declared) if declared else self.spark.read).parquet(path)
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table of the version in the making; built only if no earlier run finished it."""
