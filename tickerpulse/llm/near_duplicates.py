@@ -123,9 +123,13 @@ def whole_sets(df: DataFrame, words: int, listed: Listed) -> DataFrame:
 
 
 def may_overlap(n: str, m: str, i: str, j: str, threshold: float) -> Column:
-    """Length and positional filter for sets of n and m n-grams that share their i-th and j-th (from 0)."""
+    """Length and positional filter for sets of n and m n-grams that share their i-th and j-th (from 0).
+
+    It takes these for the first that both share, as those before can't add to
+    the overlap.  Two sets may fail at later ones; if they are alike, they pass at the first.
+    """
     n, m, i, j = (F.col(c) for c in (n, m, i, j))
-    most = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
+    most = F.least(n - i, m - j)
     return (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-6) & (most * (1 + threshold) >= (n + m) * threshold - 1e-6)
 
 
