@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tickerpulse.llm import bpe, merkle, mixing, near_duplicates, pii, quality, repeats, search, sharding, toxicity
@@ -108,6 +110,20 @@ def test_search_is_exact(spark):
         assert found[q] == scores[:7]
 
 
+def test_queries_score_a_group_of_candidates_together(monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-60, 61, (1500, 32))
+    vectors[700:1100] = vectors[7]
+    rows = pd.DataFrame({"id": np.arange(1500), "v": list(vectors)})
+    calls, products = [], search.products
+    monkeypatch.setattr(search, "products", lambda *sides: calls.append(1) or products(*sides))
+    found = search.best_of_block(rows[:300], rows, 20)
+    assert len(calls) <= 2 * search.PIVOTS
+    for q, best in found.groupby("query_id"):
+        scores = sorted(((-int(x), i) for i, x in enumerate(vectors @ vectors[q]) if i != q))[:20]
+        assert [(-s, i) for s, i in zip(best.score, best.vec_id, strict=True)] == scores
+
+
 def test_search_takes_large_components_and_refuses_larger_scores(spark):
     def found(*vectors):
         vectors = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")

@@ -3,8 +3,10 @@
 For unit or other vectors alike, ``q . x = (|q|^2 + |x|^2 - |q - x|^2) / 2``,
 and the triangle inequality over a pivot p gives ``|q - x| >= | |q-p| - |x-p| |``.
 The largest such bound over many pivots limits a candidate's score from above
-before it is computed.  Each query takes its candidates in the order of that
-limit and stops when the k-th best score is above all that is left.
+before it is computed.  Candidates are grouped by their nearest pivot, and the
+table holds each group's nearest and farthest distance to every pivot.  Each
+query scores the group with the highest limit first, and then those whose limit
+its k-th best score doesn't exceed; queries that need a group score it together.
 
 Queries and candidates meet in blocks of bounded size, each pair of blocks in
 one task; the best k of each block are merged by a window.  Components are
@@ -26,8 +28,8 @@ from pyspark.sql import functions as F
 PIVOTS = 24
 QUERY_BLOCK = 2_000
 CANDIDATE_BLOCK = 10_000
-#: Candidates that are scored between two looks at the stopping rule.
-STEP = 512
+#: Queries that are scored together.
+TOGETHER = 500
 
 
 def whole_components(df: DataFrame, scale: float = 64, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -42,51 +44,75 @@ def whole_components(df: DataFrame, scale: float = 64, key: str = "vec_id", vect
     return df.where(F.col(vector).isNotNull() & usable).select(F.col(key).alias("id"), F.transform(x, whole).alias("v"))
 
 
-def products(candidates: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products; an error if one doesn't fit into a long."""
-    out = candidates @ query
-    if out.dtype == np.int64 and (np.abs(candidates.astype(float) @ query.astype(float) - out) > 2.0**62).any():
+def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Inner products, a row for each query; an error if one doesn't fit into a long."""
+    out = queries @ candidates.T
+    if out.dtype == np.int64 and (np.abs(queries.astype(float) @ candidates.T.astype(float) - out) > 2.0**62).any():
         raise OverflowError("a score doesn't fit into a long")
     return out
 
 
+def distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    d = (x ** 2).sum(1)[:, None] + (pivots ** 2).sum(1)[None] - 2 * x @ pivots.T
+    return np.sqrt(np.maximum(d, 0))
+
+
+class PivotTable:
+    """Candidates by their nearest pivot, with what limits the scores of each group."""
+
+    def __init__(self, ids: np.ndarray, c: np.ndarray, exact: type):
+        order = np.argsort(ids, kind="stable")
+        ids, c = ids[order], c[order]
+        self.pivots = c[np.linspace(0, len(c) - 1, min(PIVOTS, len(c))).astype(int)].astype(float)
+        table, norms = distances(c.astype(float), self.pivots), (c.astype(float) ** 2).sum(1)
+        nearest = table.argmin(1)
+        groups = [np.flatnonzero(nearest == p) for p in np.unique(nearest)]
+        self.groups = [(ids[g], c[g].astype(exact)) for g in groups]
+        self.least, self.most = (np.array([f(table[g], axis=0) for g in groups]) for f in (np.min, np.max))
+        self.norms = np.array([norms[g].max() for g in groups])
+
+    def limits(self, q: np.ndarray) -> np.ndarray:
+        """The most that each query can score in each group."""
+        own, sizes = distances(q, self.pivots)[:, None], (q ** 2).sum(1)[:, None] + self.norms
+        bound = np.maximum(np.maximum(self.least - own, own - self.most).max(2), 0)
+        return (sizes - bound ** 2) / 2 + 1e-6 * sizes + 1e-3
+
+    def best(self, qids: np.ndarray, q: np.ndarray, k: int) -> pd.DataFrame:
+        """The k best candidates of each query."""
+        limits, exact = self.limits(q.astype(float)), self.groups[0][1].dtype
+        q, none = q.astype(exact), np.iinfo(exact).min if exact == np.int64 else -np.inf
+        top, found = np.full((len(q), k), none, exact), []
+        first = limits.argmax(1)
+        for turn in (True, False):
+            for g, (ids, c) in enumerate(self.groups):
+                rows = np.flatnonzero(((first == g) == turn) & (limits[:, g] >= top[:, 0]))
+                if not len(rows):
+                    continue
+                scores = products(q[rows], c)
+                scores[qids[rows, None] == ids] = none
+                top[rows] = np.partition(np.hstack([top[rows], scores]), -k, axis=1)[:, -k:]
+                least = top[rows, :1]
+                hits = (scores >= least) & (scores > none)
+                many = np.flatnonzero(hits.sum(1) > k)  # of equal scores, the smallest ids are enough
+                equal = scores[many] == least[many]
+                hits[many] &= ~equal | (equal.cumsum(1) <= k)
+                row, place = np.nonzero(hits)
+                found.append((rows[row], ids[place], scores[row, place]))
+        row, ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((ids, -scores, row))
+        row, ids, scores = row[order], ids[order], scores[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        return pd.DataFrame({"query_id": qids[row[best]], "vec_id": ids[best], "score": scores[best].astype(np.int64)})
+
+
 def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     found = []
     for length in set(queries.v.map(len)) & set(candidates.v.map(len)):
         qs, cs = (d[d.v.map(len) == length] for d in (queries, candidates))
         q, c = (np.array(d.v.tolist(), np.int64).reshape(len(d), length) for d in (qs, cs))
-        ids = cs.id.to_numpy()
-        order = np.argsort(ids, kind="stable")
-        ids, c = ids[order], c[order]
-        exact = np.int64
-        if length * max(np.abs(q).max(initial=0), np.abs(c).max(initial=0)).astype(float) ** 2 < 2**52:
-            exact = np.float64
-        q, c = q.astype(exact), c.astype(exact)
-        picks = np.linspace(0, len(c) - 1, min(PIVOTS, len(c))).astype(int)
-        pivots, cf = c[picks].astype(float), c.astype(float)
-        norms = (cf ** 2).sum(1)
-
-        def distances(x: np.ndarray, pivots=pivots) -> np.ndarray:
-            d = (x ** 2).sum(1)[:, None] + (pivots ** 2).sum(1)[None] - 2 * x @ pivots.T
-            return np.sqrt(np.maximum(d, 0))
-        table = np.ascontiguousarray(distances(cf).T)
-        for qid, vector, row in zip(qs.id, q, distances(q.astype(float)), strict=True):
-            bound = np.zeros(len(c))
-            for own, to_pivot in zip(row, table, strict=True):
-                np.maximum(bound, np.abs(to_pivot - own), out=bound)
-            size = float((vector.astype(float) ** 2).sum())
-            limit = (size + norms - bound ** 2) / 2 + 1e-6 * (size + norms) + 1e-3
-            top_ids, top = np.empty(0, ids.dtype), np.empty(0, exact)
-            turn = np.argsort(-limit, kind="stable")
-            begin, step = 0, STEP
-            while begin < len(turn) and not (len(top) == k and top[-1] > limit[turn[begin]]):
-                part = turn[begin: begin + step]
-                part = part[ids[part] != qid]
-                top_ids, top = np.r_[top_ids, ids[part]], np.r_[top, products(c[part], vector)]
-                best = np.lexsort((top_ids, -top))[:k]
-                top_ids, top = top_ids[best], top[best]
-                begin, step = begin + step, step * 2
-            found.append(pd.DataFrame({"query_id": qid, "vec_id": top_ids, "score": top.astype(np.int64)}))
+        most = length * max(np.abs(q).max(initial=0), np.abs(c).max(initial=0)).astype(float) ** 2
+        table = PivotTable(cs.id.to_numpy(), c, np.float32 if most < 2**24 else np.float64 if most < 2**52 else np.int64)
+        found += [table.best(qs.id.to_numpy()[i: i + TOGETHER], q[i: i + TOGETHER], k) for i in range(0, len(q), TOGETHER)]
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
