@@ -221,7 +221,9 @@ def test_perplexity_equals_the_plain_formula(spark, monkeypatch, share):
         assert r.perplexity == pytest.approx(np.exp(-np.mean(logs)))
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("bucket_bytes", [repeats.BUCKET_BYTES, 999])
+def test_repeats_equal_brute_force(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket_bytes)
     shared = words(80, 1)
     texts = ODD + [words(40, 50 + i) + shared[i: 300 + i] + words(30, 90 + i) for i in range(12)] + [shared, shared, "ab" * 300]
     rows = {r.doc_id: r for r in repeats.remove_repeats(make(spark, texts)).collect()}
@@ -233,6 +235,16 @@ def test_repeats_equal_brute_force(spark):
         assert rows[i].n_removed == len(gone)
 
 
+def test_a_bucket_answers_blocks_of_texts():
+    names = [np.arange(1, 40, dtype=np.uint64) << np.uint64(40)] * 500
+    dealt = repeats.dealt(np.arange(500), names, 4, 7).to_pandas()
+    answers = pd.concat([repeats.answer(rows, 4, 7) for _, rows in dealt.groupby("bucket")])
+    assert len(answers) <= 4 * 4
+    marks = pd.concat([repeats.gather(rows) for _, rows in answers.groupby("block")])
+    assert sorted(marks.id) == list(range(500))
+    assert all(repeats.marked(names[0], m, 4).all() for m in marks.to_dict("records"))
+
+
 @pytest.mark.parametrize(("length", "threshold"), [(3, 0.9), (5, 0.8)])
 def test_groups_are_all_links_components(spark, length, threshold):
     rng = random.Random(5)

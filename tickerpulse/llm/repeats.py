@@ -12,6 +12,7 @@ ranks of another one and none recurses.
 
 Names are dealt out by their top bits.  Each bucket answers with one bit a
 name, in the order in which a text has its names, so positions are never sent.
+Its answers go to blocks of texts, packed together, and are told apart there.
 Equal texts are taken once.
 
 Defined cases: a null text counts as empty; matches never cross texts but may
@@ -60,16 +61,20 @@ def names_at(sums: np.ndarray, offset: int, starts: np.ndarray, width: int, powe
 def marked(names: np.ndarray, marks, buckets: int) -> np.ndarray:
     """Which names have been answered with a set bit."""
     out, own = np.zeros(len(names), bool), buckets_of(names, buckets)
-    order = np.argsort(own, kind="stable")
-    begins = np.searchsorted(own[order], [m["bucket"] for m in marks])
-    for m, begin in zip(marks, begins, strict=True):
-        bits = np.unpackbits(np.frombuffer(m["bits"], np.uint8))
-        places = order[begin: begin + len(bits)]
-        places = places[own[places] == m["bucket"]]
-        out[places] = bits[: len(places)]
+    answered = np.zeros(buckets, bool)
+    answered[np.frombuffer(marks["buckets"], np.int32)] = True
+    places = np.argsort(own, kind="stable")
+    places = places[answered[own[places]]]
+    out[places] = np.unpackbits(np.frombuffer(marks["bits"], np.uint8), count=len(places))
     return out
 
 
+def places_of(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All places of runs with these begins and lengths, one run after the other."""
+    ends = np.cumsum(counts)
+    return np.repeat(begins - ends + counts, counts) + np.arange(counts.sum())
+
+
 def candidates(sums: np.ndarray, offset: int, n: int, length: int, marks, buckets: int, powers: rolling.Powers) -> np.ndarray:
     """Starts from which a sampled position with a repeated name can be reached."""
     places = sampled(n, length)
@@ -106,33 +111,55 @@ def dealt(ids: np.ndarray, names: list[np.ndarray], buckets: int, width: int) ->
     return pa.RecordBatch.from_arrays([pa.array(b, pa.int32()), *(pa.array(x, pa.binary()) for x in (i, c, n))], ["bucket", "ids", "counts", "names"])
 
 
+def answer(rows: pd.DataFrame, buckets: int, width: int) -> pd.DataFrame:
+    """Which of a bucket's names occur again, as one row for each block of texts."""
+    ids, counts, short = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("ids", np.int64), ("counts", np.uint32), ("names", np.uint8)))
+    names = np.zeros((len(short) // width, 8), np.uint8)
+    names[:, :width] = short.reshape(-1, width)
+    names = names.view(np.uint64).ravel()
+    order = np.sort(names)
+    twice = np.unique(order[1:][order[1:] == order[:-1]])
+    again = np.zeros(len(names), bool)
+    if len(twice):
+        again = twice[np.minimum(np.searchsorted(twice, names), len(twice) - 1)] == names
+    ends = np.cumsum(counts, dtype=np.int64)
+    begins = ends - counts
+    total = np.r_[0, np.cumsum(again)]
+    some = np.flatnonzero(total[ends] > total[begins])
+    block = (rolling.mixed(ids[some].view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(block, kind="stable")
+    some, (blocks, firsts) = some[order], np.unique(block[order], return_index=True)
+    out = [(ids[part].tobytes(), counts[part].tobytes(), np.packbits(again[places_of(begins[part], ends[part] - begins[part])]).tobytes())
+           for part in np.split(some, firsts[1:]) if len(part)]
+    return pd.DataFrame(out, columns=["ids", "counts", "bits"]).assign(block=blocks, bucket=int(rows.bucket.iloc[0]))
+
+
+def gather(rows: pd.DataFrame) -> pd.DataFrame:
+    """All buckets' answers to a block of texts, as one row for each text."""
+    ids, counts = ([np.frombuffer(x, kind) for x in rows[c]] for c, kind in (("ids", np.int64), ("counts", np.uint32)))
+    bits = np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8), count=int(n.sum())) for b, n in zip(rows.bits, counts, strict=True)])
+    own = np.repeat(rows.bucket.to_numpy(np.int32), [len(x) for x in ids])
+    ids, counts = np.concatenate(ids), np.concatenate(counts).astype(np.int64)
+    order = np.lexsort((own, ids))
+    bits = bits[places_of((np.cumsum(counts) - counts)[order], counts[order])]
+    ids, own, ends = ids[order], own[order], np.r_[0, np.cumsum(counts[order])]
+    ids, firsts = np.unique(ids, return_index=True)
+    runs = list(zip(firsts, np.r_[firsts[1:], len(own)], strict=True))
+    return pd.DataFrame({"id": ids, "buckets": [own[i:j].tobytes() for i, j in runs],
+                         "bits": [np.packbits(bits[ends[i]: ends[j]]).tobytes() for i, j in runs]})
+
+
 def repeated(rows: DataFrame, names_of: Callable, buckets: int, width: int) -> DataFrame:
-    """(id, marks): for each text with names that occur again, their bits by bucket."""
+    """(id, marks): for each text with names that occur again, the buckets that have some and their bits."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = rolling.Powers()
         for batch in batches:
             yield dealt(np.array(batch.column("id")), names_of(batch, powers), buckets, width)
 
-    def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, counts, short = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("ids", np.int64), ("counts", np.uint32), ("names", np.uint8)))
-        names = np.zeros((len(short) // width, 8), np.uint8)
-        names[:, :width] = short.reshape(-1, width)
-        names = names.view(np.uint64).ravel()
-        order = np.sort(names)
-        twice = np.unique(order[1:][order[1:] == order[:-1]])
-        again = np.zeros(len(names), bool)
-        if len(twice):
-            again = twice[np.minimum(np.searchsorted(twice, names), len(twice) - 1)] == names
-        ends = np.cumsum(counts, dtype=np.int64)
-        begins = ends - counts
-        total = np.r_[0, np.cumsum(again)]
-        some = np.flatnonzero(total[ends] > total[begins])
-        return pd.DataFrame({"id": ids[some], "bucket": int(rows.bucket.iloc[0]),
-                             "bits": [np.packbits(again[begins[i]: ends[i]]).tobytes() for i in some]})
-
-    found = (rows.mapInArrow(deal, "bucket int, ids binary, counts binary, names binary")
-             .groupBy("bucket").applyInPandas(answer, "id long, bucket int, bits binary"))
-    return found.groupBy("id").agg(F.collect_list(F.struct("bucket", "bits")).alias("marks"))
+    return (rows.mapInArrow(deal, "bucket int, ids binary, counts binary, names binary")
+            .groupBy("bucket").applyInPandas(lambda names: answer(names, buckets, width), "block int, bucket int, ids binary, counts binary, bits binary")
+            .groupBy("block").applyInPandas(gather, "id long, buckets binary, bits binary")
+            .select("id", F.struct("buckets", "bits").alias("marks")))
 
 
 def remove_repeats(df: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
