@@ -131,6 +131,16 @@ def test_model_labels_equal_the_plain_formulas(spark, odd):
             assert row.label == ("negative", "neutral", "positive")[int(np.argmax(wanted))]
 
 
+def test_the_model_takes_a_large_batch_in_parts(spark, odd, monkeypatch):
+    model, sizes = scoring_jobs.model_of(Tables(spark, odd))(), []
+    given = [f"{'word ' * (i % 90)}number {i}" for i in range(3000)] + ["word " * 600]
+    alone = np.concatenate([model.predict([t]) for t in given])
+    logits = model.logits
+    monkeypatch.setattr(model, "logits", lambda cut: sizes.append(sum(map(len, cut))) or logits(cut))
+    assert model.predict(given) == pytest.approx(alone, nan_ok=True)
+    assert len(sizes) > 1 and max(sizes) <= model.TOGETHER
+
+
 class Recorder:
     """Calls every text positive, notes the texts it gets in a file, and fails where one is in the batch."""
 
