@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tickerpulse.operators import influence
 from tickerpulse.plans import studies
@@ -55,3 +56,20 @@ def test_circles_repeats_and_missing_authors(spark):
     frames = spark.createDataFrame(answers, "id string, parent_id string, author string"), spark.createDataFrame(texts, "parent_id string, author string")
     compare(influence.author_influence(*frames).collect(), solved(answers, texts))
     assert influence.author_influence(*(f.limit(0) for f in frames)).collect() == []
+
+
+def test_no_step_sends_the_authors_through_the_driver(spark, monkeypatch):
+    answers = spark.createDataFrame([("a", "t3_1", "bob"), ("b", "t1_a", "ann")], "id string, parent_id string, author string")
+    texts = spark.createDataFrame([("t3_1", "ann"), ("t1_a", "bob")], "parent_id string, author string")
+    plans, save = [], DataFrameWriter.parquet
+
+    def watched(self, path, *args, **options):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        save(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(influence, "SETTLED", 9.0)
+    result = influence.author_influence(answers, texts)
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    steps = [p for p in plans if "array_append" in p or "influence" in p]
+    assert len(steps) > influence.STEPS and not any("BroadcastHashJoin" in p for p in steps)

@@ -46,6 +46,8 @@ def author_influence(answers: DataFrame, texts: DataFrame) -> DataFrame:
     pass on.  That converges slowly where authors answer each other in circles,
     so after a few steps their values are extrapolated.  Each step is a join of
     the answer counts with one row per author, written to the shared folder.
+    Both sides are shuffled: a broadcast would send all authors through the
+    driver in every step.
     """
     spark = answers.sparkSession
     folder, tables = work_dir(spark, "influence"), iter(range(10**9))
@@ -56,7 +58,7 @@ def author_influence(answers: DataFrame, texts: DataFrame) -> DataFrame:
 
     counts = save(answer_counts(answers, texts))
     given = counts.groupBy("source").agg(F.sum("answers").alias("given"))
-    shares = save(counts.join(given, "source").select("source", "target", (PASSED_ON * F.col("answers") / F.col("given")).alias("share")))
+    shares = save(counts.join(given.hint("merge"), "source").select("source", "target", (PASSED_ON * F.col("answers") / F.col("given")).alias("share")))
     none = F.lit(0).cast("long")
     authors = save(counts.select(F.col("target").alias("author"), "answers", F.lit(1).cast("long").alias("by"))
                    .union(counts.select("source", none, none)).groupBy("author")
@@ -64,9 +66,9 @@ def author_influence(answers: DataFrame, texts: DataFrame) -> DataFrame:
     values = authors.select("author", F.array(F.lit(1.0)).alias("y"))
     while True:
         for _ in range(STEPS):
-            passed = (shares.join(values.select(F.col("author").alias("source"), F.element_at("y", -1).alias("last")), "source")
+            passed = (shares.join(values.select(F.col("author").alias("source"), F.element_at("y", -1).alias("last")).hint("merge"), "source")
                       .groupBy(F.col("target").alias("author")).agg(F.sum(F.col("share") * F.col("last")).alias("passed")))
-            values = save(values.join(passed, "author", "left")
+            values = save(values.join(passed.hint("merge"), "author", "left")
                           .select("author", F.array_append("y", 1 + F.coalesce("passed", F.lit(0.0))).alias("y")))
         change, = values.agg(F.avg(F.abs(F.col("y")[STEPS] - F.col("y")[STEPS - 1]))).first()
         if change is None or change < SETTLED:
@@ -75,5 +77,5 @@ def author_influence(answers: DataFrame, texts: DataFrame) -> DataFrame:
         values = values.select("author", F.array(mixed).alias("y"))
     last = F.element_at("y", -1)
     total = values.agg(F.sum(last).alias("total"))
-    return (authors.join(values, "author").crossJoin(F.broadcast(total))
+    return (authors.join(values.hint("merge"), "author").crossJoin(F.broadcast(total))
             .select("author", "answers_received", "answered_by", (last / F.col("total")).alias("influence")))
