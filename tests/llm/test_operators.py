@@ -245,6 +245,13 @@ def test_a_bucket_answers_blocks_of_texts():
     assert all(repeats.marked(names[0], m, 4).all() for m in marks.to_dict("records"))
 
 
+def test_large_batches_are_described_in_parts():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2500))], ["id"])
+    parts = list(near_duplicates.few(iter([batch, batch.slice(0, 0)])))
+    assert max(p.num_rows for p in parts) <= near_duplicates.TEXTS
+    assert pa.Table.from_batches(parts).column(0).to_pylist() == list(range(2500))
+
+
 @pytest.mark.parametrize(("length", "threshold"), [(3, 0.9), (5, 0.8)])
 def test_groups_are_all_links_components(spark, length, threshold):
     rng = random.Random(5)

@@ -32,6 +32,8 @@ from tickerpulse.session import work_dir
 
 #: Hashed n-grams are counted in so many buckets to tell common ones from rare ones.
 BUCKETS = 1 << 22
+#: Texts that a task has in hand at once.
+TEXTS = 1_000
 #: Classes of a set's histogram.
 CLASSES = 64
 #: An n-gram's documents are compared with the first, then with the next ones up to this place, then all.
@@ -42,6 +44,11 @@ def bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - 22)).astype(np.int64)
 
 
+def few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what a task makes of them stays small."""
+    return (batch.slice(i, TEXTS) for batch in batches for i in range(0, batch.num_rows, TEXTS))
+
+
 def sets_of(texts: pa.Array, words: int, powers: rolling.Powers) -> Iterator[np.ndarray]:
     for _, data, offsets in rolling.pieces(texts):
         yield from rolling.shingles(*rolling.words(data, offsets, powers), words)
@@ -51,10 +58,8 @@ def common_buckets(df: DataFrame, words: int) -> np.ndarray:
     """How often each bucket occurs, as far as a task finds it more often than by chance."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, counts = rolling.Powers(), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            found = list(sets_of(batch.column(0), words, powers))
-            if found:
-                counts += np.bincount(bucket(np.concatenate(found)), minlength=BUCKETS)
+        for batch in few(batches):
+            np.add.at(counts, bucket(np.concatenate(list(sets_of(batch.column(0), words, powers)))), 1)
         mean = counts.mean()
         often = np.flatnonzero(counts > mean + 3 * np.sqrt(mean) + 1)
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], ["bucket", "n"])
@@ -71,7 +76,7 @@ def describe(df: DataFrame, words: int, threshold: float) -> DataFrame:
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = rolling.Powers()
-        for batch in batches:
+        for batch in few(batches):
             rows = []
             for s in sets_of(batch.column(1), words, powers):
                 keep = len(s) - int(np.ceil(threshold * len(s) - 1e-9)) + 1 if len(s) else 0
@@ -115,7 +120,7 @@ def whole_sets(df: DataFrame, words: int, listed: Listed) -> DataFrame:
     """id and grams (the whole set) of the listed texts."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = rolling.Powers()
-        for batch in map(listed.only, batches):
+        for batch in map(listed.only, few(batches)):
             sets = [s.tobytes() for s in sets_of(batch.column(1), words, powers)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "grams"])
 
