@@ -1,17 +1,20 @@
 """The training-data operators against brute force, round trips and odd rows (all texts are made up)."""
 
+import base64
 import collections
 import hashlib
 import os
 import random
 import re
+import sys
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tickerpulse.llm import bpe, merkle, mixing, near_duplicates, pii, quality, repeats, search, sharding, toxicity
+from tickerpulse.llm import bpe, merkle, mixing, near_duplicates, pii, quality, repeats, rolling, search, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, label int"
 
@@ -97,6 +100,21 @@ def test_white_space_at_the_end_is_one_pre_token():
     assert np.frombuffer(codec.encode("end.\n "), "<u4").tolist() == [*b"end.", 256]
 
 
+def test_words_are_remembered_for_one_task(spark, tmp_path):
+    (tmp_path / "ranks").write_text("".join(f"{base64.b64encode(bytes([b])).decode()} {b}\n" for b in range(256)))
+    with open(tmp_path / "ranks") as lines:
+        name = f"codec {hashlib.sha256(bpe.serialised_model(bpe.read_ranks(list(lines)))).hexdigest()}"
+    docs = make(spark, ["some words to encode"] * 50)
+    assert bpe.encode_and_decode(docs, str(tmp_path / "ranks")).where("text = 'some words to encode'").count() == 50
+
+    def held(batches):
+        codec = sys.__dict__.get("_tickerpulse_kept", {}).get(name)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(codec.words) if codec else 0] * len(batch))], ["n"])
+
+    assert docs.mapInArrow(held, "n long").where("n > 0").count() == 0
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-5, 6, (300, 6)).tolist() + [[1, 1, 1, 1, 1, 1]] * 5
@@ -252,6 +270,16 @@ def test_large_batches_are_described_in_parts():
     assert pa.Table.from_batches(parts).column(0).to_pylist() == list(range(2500))
 
 
+def test_shingles_of_many_texts_take_little_room():
+    texts = pa.array(["some words " * 1000] * 400)
+    tracemalloc.start()
+    try:
+        assert sum(len(s) for s in near_duplicates.sets_of(texts, 5, rolling.Powers())) == 800
+        assert tracemalloc.get_traced_memory()[1] < 24 << 20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(("length", "threshold"), [(3, 0.9), (5, 0.8)])
 def test_groups_are_all_links_components(spark, length, threshold):
     rng = random.Random(5)

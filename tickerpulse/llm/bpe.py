@@ -124,6 +124,11 @@ class Codec:
             out.append(ids)
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Give back the room of the remembered words."""
+        self.words.clear()
+        self.room = REMEMBERED
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -169,6 +174,7 @@ def encode_and_decode(df: DataFrame, rank_file: str, text: str = "text", ids: st
     """``df`` with the token ids of ``text``, and ``text`` as decoded from them; a null text has no ids and is empty after it.
 
     One pass does both, a few rows at a time, so a task needs one worker with one vocabulary and little room beside it.
+    Words are remembered for one task only, as the worker may have other work next.
     """
     model = broadcast_model(df.sparkSession, rank_file)
     others = [field for field in df.schema.fields if field.name not in (text, ids)]
@@ -184,6 +190,7 @@ def encode_and_decode(df: DataFrame, rank_file: str, text: str = "text", ids: st
                 decoded = pa.array([codec.decode(x).decode(errors="replace") for x in found], pa.string())
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
                 yield pa.RecordBatch.from_arrays([*(some.column(field.name) for field in others), decoded, tokens], names)
+        codec.forget()
 
     schema = T.StructType([*others, T.StructField(text, T.StringType()), T.StructField(ids, T.ArrayType(T.IntegerType()))])
     return df.mapInArrow(recode, schema)

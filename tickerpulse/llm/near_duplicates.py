@@ -34,6 +34,8 @@ from tickerpulse.session import work_dir
 BUCKETS = 1 << 22
 #: Texts that a task has in hand at once.
 TEXTS = 1_000
+#: Bytes of text that are fingerprinted at once; this takes about fifty times the room.
+PIECE = 1 << 18
 #: Classes of a set's histogram.
 CLASSES = 64
 #: An n-gram's documents are compared with the first, then with the next ones up to this place, then all.
@@ -50,19 +52,19 @@ def few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sets_of(texts: pa.Array, words: int, powers: rolling.Powers) -> Iterator[np.ndarray]:
-    for _, data, offsets in rolling.pieces(texts):
+    for _, data, offsets in rolling.pieces(texts, PIECE):
         yield from rolling.shingles(*rolling.words(data, offsets, powers), words)
 
 
 def common_buckets(df: DataFrame, words: int) -> np.ndarray:
     """How often each bucket occurs, as far as a task finds it more often than by chance."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, counts = rolling.Powers(), np.zeros(BUCKETS, np.int64)
+        powers, counts = rolling.Powers(), np.zeros(BUCKETS, np.uint32)
         for batch in few(batches):
             np.add.at(counts, bucket(np.concatenate(list(sets_of(batch.column(0), words, powers)))), 1)
         mean = counts.mean()
         often = np.flatnonzero(counts > mean + 3 * np.sqrt(mean) + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], ["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often].astype(np.int64))], ["bucket", "n"])
 
     rows = df.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(BUCKETS, np.float32)

@@ -35,8 +35,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(index of the first text, bytes, offsets) of runs of whole texts; a null counts as empty."""
+def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(index of the first text, bytes, offsets) of runs of whole texts of ``most`` bytes; a null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -44,7 +44,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first]
         first = last
@@ -58,7 +58,7 @@ class Powers:
 
     def reach(self, n: int) -> None:
         if len(self.up) < n:
-            n = max(n, PIECE_BYTES + 1)
+            n = max(n, min(2 * len(self.up), PIECE_BYTES + 1))
             self.up, self.down = (np.multiply.accumulate(np.r_[np.uint64(1), np.full(n - 1, b)])
                                   for b in (BASE, BASE_INVERSE))
 
