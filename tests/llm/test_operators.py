@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 
 from tickerpulse.llm import bpe, merkle, mixing, near_duplicates, pii, quality, repeats, rolling, search, sharding, toxicity
+from tickerpulse.worker import thrifty
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, label int"
 
@@ -100,6 +101,34 @@ def test_white_space_at_the_end_is_one_pre_token():
     assert np.frombuffer(codec.encode("end.\n "), "<u4").tolist() == [*b"end.", 256]
 
 
+def test_a_worker_gives_back_free_memory():
+    texts = pa.array(["made up for this test " * 50] * 8_000)
+
+    def process_mb() -> float:
+        with open("/proc/self/statm") as sizes:
+            resident, shared = map(int, sizes.read().split()[1:3])
+        return (resident - shared) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    def copies(batches):
+        for batch in batches:
+            several = [batch.take(pa.array(range(len(batch)))) for _ in range(12)]
+            yield pa.RecordBatch.from_arrays([several[-1].column(0).slice(0, 1)], ["text"])
+
+    before = process_mb()
+    collections.deque(thrifty(copies)(iter([pa.RecordBatch.from_arrays([texts], ["text"])] * 2)), maxlen=0)
+    assert process_mb() - before < 30
+
+
+def test_rows_for_joins_are_those_that_may_be_listed(spark):
+    size = near_duplicates.Listed.SLOTS
+    ids = spark.createDataFrame([(i,) for i in (0, 5, 63, 64, size - 1, -3, 5)], "id long")
+    rows = [0, 5, 6, 62, 63, 64, 127, size - 1, size, size + 5, size + 6, -3, -4, size - 3, 5]
+    found = near_duplicates.those_listed(spark.createDataFrame([(i, str(i)) for i in rows], "id long, grams string"), ids)
+    listed = near_duplicates.Listed(ids).only(pa.RecordBatch.from_arrays([pa.array(rows)], ["id"]))
+    assert found.columns == ["id", "grams"]
+    assert sorted(r.id for r in found.collect()) == sorted(listed.column(0).to_pylist()) == sorted([0, 5, 5, 63, 64, size - 1, size, size + 5, -3, size - 3])
+
+
 def test_words_are_remembered_for_one_task(spark, tmp_path):
     (tmp_path / "ranks").write_text("".join(f"{base64.b64encode(bytes([b])).decode()} {b}\n" for b in range(256)))
     with open(tmp_path / "ranks") as lines:

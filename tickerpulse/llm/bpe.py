@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerpulse.worker import kept
+from tickerpulse.worker import kept, thrifty
 
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -193,7 +193,7 @@ def encode_and_decode(df: DataFrame, rank_file: str, text: str = "text", ids: st
         codec.forget()
 
     schema = T.StructType([*others, T.StructField(text, T.StringType()), T.StructField(ids, T.ArrayType(T.IntegerType()))])
-    return df.mapInArrow(recode, schema)
+    return df.mapInArrow(thrifty(recode), schema)
 
 
 def round_trip(df: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.llm import rolling
 from tickerpulse.session import work_dir
+from tickerpulse.worker import thrifty
 
 #: Hashed n-grams are counted in so many buckets to tell common ones from rare ones.
 BUCKETS = 1 << 22
@@ -66,7 +67,7 @@ def common_buckets(df: DataFrame, words: int) -> np.ndarray:
         often = np.flatnonzero(counts > mean + 3 * np.sqrt(mean) + 1)
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often].astype(np.int64))], ["bucket", "n"])
 
-    rows = df.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = df.mapInArrow(thrifty(count), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(BUCKETS, np.float32)
     out[rows.bucket.to_numpy(np.int64)] = rows.n
     return out
@@ -91,7 +92,7 @@ def describe(df: DataFrame, words: int, threshold: float) -> DataFrame:
                 [batch.column(0), *(pa.array(x, pa.int64()) for x in (n, a, b)), pa.array(shapes, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
                 ["id", "n", "a", "b", "histogram", "prefix"])
 
-    return df.select("id", "text").mapInArrow(first, "id long, n long, a long, b long, histogram binary, prefix array<long>")
+    return df.select("id", "text").mapInArrow(thrifty(first), "id long, n long, a long, b long, histogram binary, prefix array<long>")
 
 
 class Listed:
@@ -113,9 +114,13 @@ class Listed:
         slot = batch.column(0).to_numpy() % self.SLOTS
         return batch.filter(pa.array((self.bits.value[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)))
 
-    def rows(self, df: DataFrame) -> DataFrame:
-        """The rows of ``df`` whose first column may be listed."""
-        return df.mapInArrow(lambda batches: map(self.only, batches), df.schema)
+
+def those_listed(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` that :class:`Listed` lets through, for joins: its bitmap is a small table, so this takes no Python worker."""
+    slot, place = F.pmod("id", F.lit(Listed.SLOTS)), "cast(slot & 63 as int)"
+    bitmap = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("part")).agg(F.expr(f"bit_or(shiftleft(1L, {place}))").alias("bits"))
+    rows = df.withColumn("slot", slot).withColumn("part", F.shiftright("slot", 6)).join(F.broadcast(bitmap), "part")
+    return rows.where(F.expr(f"getbit(bits, {place}) = 1")).select(*df.columns)
 
 
 def whole_sets(df: DataFrame, words: int, listed: Listed) -> DataFrame:
@@ -126,7 +131,7 @@ def whole_sets(df: DataFrame, words: int, listed: Listed) -> DataFrame:
             sets = [s.tobytes() for s in sets_of(batch.column(1), words, powers)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "grams"])
 
-    return df.select("id", "text").mapInArrow(whole, "id long, grams binary")
+    return df.select("id", "text").mapInArrow(thrifty(whole), "id long, grams binary")
 
 
 def may_overlap(n: str, m: str, i: str, j: str, threshold: float) -> Column:
@@ -164,7 +169,7 @@ def compared(pairs: DataFrame, values: DataFrame, measure: Callable, kind: type,
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["x", "y"]).filter(pa.array(good, pa.bool_()))
 
     x, y = (values.toDF(c, f"{c}_value") for c in ("x", "y"))
-    return pairs.join(x, "x").join(y, "y").select("x", "y", "x_value", "y_value").mapInArrow(keep, "x long, y long")
+    return pairs.join(x, "x").join(y, "y").select("x", "y", "x_value", "y_value").mapInArrow(thrifty(keep), "x long, y long")
 
 
 def meeting(x: DataFrame, y: DataFrame, condition: Column, threshold: float) -> DataFrame:
@@ -238,7 +243,7 @@ def group_near_duplicates(df: DataFrame, words: int, threshold: float, key: str
         x = y if upto is None else y.where(F.col("turn") <= upto)
         pairs = meeting(x, y, (F.col("x_turn") < F.col("turn")) & (F.col("x_group") != F.col("group")), threshold)
         pairs = save(compared(pairs, shapes, alike, np.uint8, threshold))
-        links = compared(pairs, Listed(ends(pairs)).rows(sets), jaccard, np.uint64, threshold)
+        links = compared(pairs, those_listed(sets, ends(pairs)), jaccard, np.uint64, threshold)
         groups = connected(groups, save(links), save)
     component = (equal.join(groups.withColumnRenamed("id", "first"), "first", "left")
                  .select("n", "a", "b", F.coalesce("group", "first").alias("component")))

@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.worker import thrifty
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]
 
@@ -234,6 +236,7 @@ def mask_texts(df: DataFrame, text: str = "text") -> DataFrame:
     weights = trained()
 
     @F.pandas_udf("string")
+    @thrifty
     def mask(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield batch.map(lambda t: masked(t, all_spans(t, weights)[1]), na_action="ignore")

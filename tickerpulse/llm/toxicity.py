@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.stats import binomial_upper_p
+from tickerpulse.worker import thrifty
 
 TRAINING_ROWS = 12_000
 #: A stem must occur in so many toxic training documents, and be so many times as frequent in them as in others.
@@ -130,6 +131,7 @@ class Model:
 
 def raw_scores(model: Model, text: Column) -> Column:
     @F.pandas_udf("double")
+    @thrifty
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         find = model.finder()
         for batch in texts:
@@ -157,7 +159,7 @@ def with_settings(found: DataFrame, toxic: DataFrame) -> DataFrame:
                         out.add((stem, text[max(0, begin - AROUND): begin], text[end: end + AROUND]))
             yield pd.DataFrame(sorted(out), columns=["stem", "before", "after"])
 
-    seen = toxic.select("text").mapInPandas(places, "stem string, before string, after string")
+    seen = toxic.select("text").mapInPandas(thrifty(places), "stem string, before string, after string")
     sides = seen.groupBy("stem").agg(F.greatest(F.count_distinct("before"), F.count_distinct("after")).alias("settings"))
     return toxic.sparkSession.createDataFrame(known, found.schema).join(sides, "stem")
 
