@@ -2,17 +2,20 @@
 
 import base64
 import collections
+import glob
 import hashlib
 import os
 import random
 import re
 import sys
+import time
 import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tickerpulse.llm import bpe, merkle, mixing, near_duplicates, pii, quality, repeats, rolling, search, sharding, toxicity
 from tickerpulse.worker import thrifty
@@ -235,6 +238,31 @@ def test_quality_prefers_text_like_the_trusted(spark):
     assert quality.judge(docs.limit(0), docs).count() == 0
 
 
+def test_quality_leaves_no_shuffle_files(spark):
+    place = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp")
+
+    def files():
+        return {f for d in place.split(",") for f in glob.glob(f"{d}/**/shuffle_*.data", recursive=True)}
+
+    docs, before = make(spark, [words(60, i) for i in range(50)]), files()
+    quality.judge(docs, docs.where("doc_id < 40"))
+    for _ in range(50):  # they are deleted in the background
+        if not files() - before:
+            break
+        time.sleep(0.2)
+    assert not files() - before
+
+
+@pytest.mark.parametrize("slots", [1 << 15, quality.SLOTS])
+def test_texts_are_picked_by_their_ids(spark, monkeypatch, slots):
+    """Also those whose hash other ids share."""
+    monkeypatch.setattr(quality, "SLOTS", slots)
+    docs = make(spark, [f"t{i}" for i in range(9000)]).union(make(spark, ["again"])).union(make(spark, ["no id"]).withColumn("doc_id", F.lit(None)))
+    ids = docs.where("doc_id % 3 = 0").select("doc_id").distinct()
+    found = [r.text for r in quality.texts_of(docs, ids, "doc_id", "text").collect()]
+    assert sorted(found) == sorted(["again", *(f"t{i}" for i in range(0, 9000, 3))])
+
+
 @pytest.mark.parametrize("share", [1, 200, 1 << 19])
 def test_perplexity_equals_the_plain_formula(spark, monkeypatch, share):
     """Whether n-grams are looked up in the broadcast, in the join or in both."""

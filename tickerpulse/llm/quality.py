@@ -10,7 +10,8 @@ So perplexities come from one join of the texts' n-grams with the gains.
 N-grams that make up more than 1 / ``SHARE`` of the trusted text are fewer than
 ``SHARE`` for each order.  Tasks get those in a broadcast and add them up where
 the text is.  A bitmap of fixed size tells them which others can't be in the
-trusted text and so gain nothing; only the rest is shuffled.
+trusted text and so gain nothing; only the rest is shuffled, in ``TURNS`` turns
+by the n-gram, so that the disk never holds more than one turn's share of it.
 
 A text is kept if its perplexity is not above what nearly all trusted texts of
 its language have.  Every fifth trusted text serves for these limits and is not
@@ -25,6 +26,7 @@ together; without any trusted text nothing is kept; other columns are left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import rolling
-from tickerpulse.session import work_dir
+from tickerpulse.session import shuffles_freed, work_dir
 
 #: Share of a language's trusted documents that its limit lets pass.
 QUANTILE = 0.99
 SHARE = 1 << 19
 #: Bits that tell which n-grams may have a gain.
 SLOTS = 1 << 27
+#: The n-grams are looked up in so many turns (a power of two from 2 on).
+TURNS = 4
 #: Word pairs that a task adds up before it passes them on.
 HELD = 1 << 21
 #: Stands for the edge of a text.
@@ -108,8 +112,11 @@ def taken_off(n: str, off: list[float]) -> Column:
     return F.when(F.col(n) == 1, off[0]).when(F.col(n) == 2, off[1]).otherwise(off[2])
 
 
-def learn(texts: DataFrame) -> tuple[DataFrame, float]:
-    """The gains (gram, n, gain) of the texts' words and word pairs, and an unknown word's log probability."""
+def learn(texts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """The texts' words and word pairs (gram, n), the same with their gains, and an unknown word's log probability.
+
+    Gains are worked out where they are read, from the saved counts.
+    """
     spark, folder = texts.sparkSession, work_dir(texts.sparkSession, "word-pairs")
 
     def save(table: DataFrame, name: str) -> DataFrame:
@@ -135,42 +142,71 @@ def learn(texts: DataFrame) -> tuple[DataFrame, float]:
     lower = F.col("rest") * F.col("p")
     gains = words.select(F.col("word").alias("gram"), "n", F.log(lower / unknown).alias("gain")).union(
         both.select(pair_key_column("left", "right"), "n", F.log((F.col("n") - taken_off("n", off)) / F.col("total") / lower + 1)))
-    return save(gains, "gains"), float(np.log(unknown))
+    grams = words.select(F.col("word").alias("gram"), "n").union(pairs.select(pair_key_column("left", "right"), "n"))
+    return grams, gains, float(np.log(unknown))
 
 
-def slots_of(gains: DataFrame) -> np.ndarray:
+def slots_of(grams: DataFrame) -> np.ndarray:
     """A bitmap of the n-grams' last bits, as bytes."""
     slot = F.col("gram").bitwiseAND(F.lit(SLOTS - 1)) + 1
-    rows = (gains.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toPandas())
+    rows = (grams.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toPandas())
     out = np.zeros((SLOTS >> 15, 1 << 12), np.uint8)
     for part, bits in zip(rows.part, rows.bits, strict=True):
         out[part - 1] = np.frombuffer(bits, np.uint8)
     return out.ravel()
 
 
-def perplexities(df: DataFrame, gains: DataFrame, unknown: float, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def listed(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the keys' last bits are in what :func:`slots_of` returned."""
+    slot = keys & (8 * len(slots) - 1)
+    return (slots[slot >> 3] >> (slot & 7) & 1).astype(bool)
+
+
+def texts_of(df: DataFrame, ids: DataFrame, key: str, text: str) -> DataFrame:
+    """The texts whose key is in ``ids``; nearly all are picked where they are.
+
+    Of two bitmaps of fixed size one has the hashes of these keys, the other
+    those of all other keys in ``df``.  Only texts whose hash is in both are
+    shuffled to look their keys up.
+    """
+    gram = F.xxhash64(key).alias("gram")
+    maps = df.sparkSession.sparkContext.broadcast([slots_of(keys.select(gram)) for keys in (ids, df.select(key).join(ids, key, "left_anti"))])
+
+    def pick(batches: Iterator[pa.RecordBatch], both: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted, others = (listed(slots, batch.column(0).to_numpy()) for slots in maps.value)
+            yield batch.filter(pa.array(wanted & (others == both)))
+
+    rows = df.where(F.col(key).isNotNull()).select(gram, key, text)
+    sure, unsure = (rows.mapInArrow(partial(pick, both=both), rows.schema) for both in (False, True))
+    return sure.select(text).union(unsure.join(ids, key, "left_semi").select(text))
+
+
+def perplexities(df: DataFrame, grams: DataFrame, gains: DataFrame, unknown: float, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """``key``, lang and the perplexity of each text under what :func:`learn` returned."""
-    total = (gains.agg(F.sum("n")).first()[0] or 0) / 2
-    often = gains.where(F.col("n") > total / SHARE).orderBy("gram").select("gram", "gain").toPandas()
-    rarely = gains.where(F.col("n") <= total / SHARE).select("gram", "gain")
+    total = (grams.agg(F.sum("n")).first()[0] or 0) / 2
+    often, rarely = F.col("n") > total / SHARE, F.col("n") <= total / SHARE
+    top = gains.where(often).orderBy("gram").select("gram", "gain").toPandas()
     known = df.sparkSession.sparkContext.broadcast(
-        (np.r_[often.gram.to_numpy(np.int64), np.iinfo(np.int64).max], np.r_[often.gain.to_numpy(float), 0.0], slots_of(rarely)))
+        (np.r_[top.gram.to_numpy(np.int64), np.iinfo(np.int64).max], np.r_[top.gain.to_numpy(float), 0.0], slots_of(grams.where(rarely))))
+    shift = 65 - TURNS.bit_length()
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, (grams, values, slots) = rolling.Powers(), known.value
+    def look_up(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        powers, (often, values, slots) = rolling.Powers(), known.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, data, offsets in rolling.pieces(batch.column(1)):
                 left, right, owner = tokens(data, offsets, powers)
                 of, n = ids[first: first + len(offsets) - 1], np.bincount(owner, minlength=len(offsets) - 1)
-                keys, owner = np.r_[right, pair_key(left, right)].view(np.int64), np.r_[owner, owner]
-                at = np.searchsorted(grams, keys)
-                here = grams[at] == keys
+                keys, owner = np.r_[right, pair_key(left, right)], np.r_[owner, owner]
+                now = keys >> np.uint64(shift) == turn
+                keys, owner = keys[now].view(np.int64), owner[now]
+                at = np.searchsorted(often, keys)
+                here = often[at] == keys
                 sums = np.bincount(owner[here], values[at[here]], len(of))
                 # a text's own row has a key that no n-gram has, so these rows spread evenly too
                 own = rolling.mixed(of.astype(np.uint64) ^ EDGE).view(np.int64)
-                slot = keys & (SLOTS - 1)
-                ship = ~here & (slots[slot >> 3] >> (slot & 7) & 1).astype(bool)
+                ship = ~here & listed(slots, keys)
                 rare, owner = keys[ship], owner[ship]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.r_[of, of[owner]]), pa.array(np.r_[own, rare]), pa.array(np.r_[n, np.zeros(len(rare), np.int64)]),
@@ -178,10 +214,15 @@ def perplexities(df: DataFrame, gains: DataFrame, unknown: float, key: str = "do
                      pa.concat_arrays([batch.column(2).slice(first, len(of)).cast(pa.string()), pa.nulls(len(rare), pa.string())])],
                     ["id", "gram", "words", "known", "lang"])
 
-    rows = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-            .mapInArrow(look_up, "id long, gram long, words long, known double, lang string"))
-    sums = (rows.join(rarely, "gram", "left").groupBy("id")
-            .agg(F.sum("words").alias("words"), F.sum(F.col("known") + F.coalesce("gain", F.lit(0.0))).alias("gain"), F.max("lang").alias("lang")))
+    texts = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    path = f"{work_dir(df.sparkSession, 'gains')}/sums"
+    for turn in range(TURNS):
+        rows = texts.mapInArrow(partial(look_up, turn=turn), "id long, gram long, words long, known double, lang string")
+        now = F.shiftrightunsigned("gram", shift) == turn
+        (rows.join(gains.where(rarely & now).select("gram", "gain"), "gram", "left").groupBy("id")
+         .agg(F.sum("words").alias("words"), F.sum(F.col("known") + F.coalesce("gain", F.lit(0.0))).alias("gain"), F.max("lang").alias("lang"))
+         .write.mode("append").parquet(path))
+    sums = df.sparkSession.read.parquet(path).groupBy("id").agg(F.max("words").alias("words"), F.sum("gain").alias("gain"), F.max("lang").alias("lang"))
     return sums.select(F.col("id").alias(key), "lang", F.when(F.col("words") > 1, F.exp(-F.col("gain") / F.col("words") - unknown)).alias("perplexity"))
 
 
@@ -193,8 +234,9 @@ def judge(df: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, key: st
     spark = df.sparkSession
     trusted = trusted.select(key).distinct()
     for_limits = F.crc32(F.col(key).cast("string")) % 5 == 0
-    gains, unknown = learn(df.select(key, text).join(trusted.where(~for_limits), key, "left_semi").select(text))
-    perplexities(df, gains, unknown, key, text, lang).write.parquet(path := f"{work_dir(spark, 'perplexity')}/scores")
+    with shuffles_freed(spark):
+        model = learn(texts_of(df, trusted.where(~for_limits), key, text))
+        perplexities(df, *model, key, text, lang).write.parquet(path := f"{work_dir(spark, 'perplexity')}/scores")
     scores = spark.read.parquet(path)
     sure = scores.join(trusted.where(for_limits), key, "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
